@@ -118,7 +118,7 @@ def publish_gold_views(spark: SparkSession, wh: Warehouse, buckets: int = 8) ->
 
 def _is_table(spark: SparkSession, name: str) -> bool:
     db, table = [p.strip("`") for p in name.split(".")]
-    if not spark.catalog.tableExists(table, db):
+    if not spark.catalog.tableExists(f"{db}.{table}"):
         return False
     return spark.catalog.getTable(f"{db}.{table}").tableType != "VIEW"
 
@@ -136,7 +136,7 @@ def materialize_gold(spark: SparkSession, wh: Warehouse, run_id: str | None = No
     counts = {}
     for name in ("dim_customers", "dim_products", "fact_sales"):
         view = wh.table("gold", name)
-        if spark.catalog.tableExists(name, wh.database("gold")) and not _is_table(spark, view):
+        if spark.catalog.tableExists(f"{wh.database('gold')}.{name}") and not _is_table(spark, view):
             spark.sql(f"DROP VIEW {view}")
     counts["dim_customers"] = _load_table(
         wh, run_id, "gold", "dim_customers", GOLD_DDL["dim_customers"],
