@@ -40,15 +40,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none
-    (a local test session) is a fresh temporary folder created and set.
+    Read from the session's ``spark.checkpoint.dir``.  Only when the session
+    names none (a local test session) is a fresh temporary folder created
+    and used as the checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         import tempfile
 
         path = tempfile.mkdtemp(prefix="strata-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

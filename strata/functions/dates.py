@@ -20,8 +20,14 @@ def parse_int_date(col, strict: bool = True) -> Column:
     otherwise.
     """
     c = as_col(col)
-    text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, F.lit("yyyyMMdd"))
+    if strict:
+        # Arithmetic on the digits is far cheaper than formatting and parsing
+        # text; under ANSI mode an impossible day or month raises.
+        year = (c / 10_000).cast("int")
+        month = ((c % 10_000) / 100).cast("int")
+        parsed = F.make_date(year, month, c % 100)
+    else:
+        parsed = F.try_to_date(c.cast("string"), F.lit("yyyyMMdd"))
     return F.when(c.between(10_000_000, 99_999_999), parsed)
 
 

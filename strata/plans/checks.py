@@ -325,99 +325,117 @@ def quality_summary(silver: Silver) -> DataFrame:
 @dataclass(frozen=True)
 class Rule:
     """One numbered check: the table it reads, what it finds and its
-    expectation ('zero': no rows expected; 'review': for a person)."""
+    expectation ('zero': no rows expected; 'review': for a person).
+
+    Row-level rules give ``measure``, an aggregate over the rule's silver
+    table, so all of one table's rules are counted in a single pass; rules
+    over groups or references give ``build``, the DataFrame of findings.
+    """
     check_id: str
     table_name: str
     description: str
     expectation: str
-    build: Callable[[Silver], DataFrame]
+    build: Callable[[Silver], DataFrame] | None = None
+    measure: Callable[[Silver], Column] | None = None
+
+
+def _rows_where(predicate: Callable[[Silver], Column]) -> Callable[[Silver], Column]:
+    return lambda s: F.count_if(F.coalesce(predicate(s), F.lit(False)))
+
 
+def _values_of(col: str) -> Callable[[Silver], Column]:
+    """Number of distinct values, NULL counting as one."""
+    return lambda s: (F.count_distinct(ci(F.col(col)))
+                      + F.max(F.col(col).isNull().cast("int")))
 
-def _rows(table: str) -> Callable[[Silver], DataFrame]:
-    return lambda s: s.table(table)
 
+_ALL_ROWS = _rows_where(lambda s: F.lit(True))
 
 RULES: list[Rule] = [
-    Rule("1.1", "crm_cust_info", "repeated cst_id", "zero", duplicate_customer_ids),
+    Rule("1.1", "crm_cust_info", "repeated cst_id", "zero", build=duplicate_customer_ids),
     Rule("1.2", "crm_cust_info", "NULL cst_id", "zero",
-         lambda s: Q.check_not_null(s.customers, ["cst_id"])),
+         measure=_rows_where(lambda s: F.col("cst_id").isNull())),
     Rule("1.3", "crm_cust_info", "untrimmed cst_firstname", "zero",
-         lambda s: Q.check_trimmed(s.customers, ["cst_firstname"])),
+         measure=_rows_where(lambda s: Q.untrimmed("cst_firstname"))),
     Rule("1.4", "crm_cust_info", "untrimmed cst_lastname", "zero",
-         lambda s: Q.check_trimmed(s.customers, ["cst_lastname"])),
+         measure=_rows_where(lambda s: Q.untrimmed("cst_lastname"))),
     Rule("1.5", "crm_cust_info", "values of cst_marital_status", "review",
-         lambda s: Q.profile_values(s.customers, "cst_marital_status")),
+         measure=_values_of("cst_marital_status")),
     Rule("1.6", "crm_cust_info", "non-standard cst_marital_status", "zero",
-         lambda s: Q.check_accepted_values(s.customers, "cst_marital_status", MARITAL_VALUES)),
-    Rule("1.7", "crm_cust_info", "values of cst_gndr", "review",
-         lambda s: Q.profile_values(s.customers, "cst_gndr")),
+         measure=_rows_where(lambda s: Q.not_accepted("cst_marital_status", MARITAL_VALUES))),
+    Rule("1.7", "crm_cust_info", "values of cst_gndr", "review", measure=_values_of("cst_gndr")),
     Rule("1.8", "crm_cust_info", "non-standard cst_gndr", "zero",
-         lambda s: Q.check_accepted_values(s.customers, "cst_gndr", GENDER_VALUES)),
-    Rule("1.9", "crm_cust_info", "shared cst_key", "review", shared_customer_keys),
-    Rule("1.10", "crm_cust_info", "all rows", "review", _rows("crm_cust_info")),
-    Rule("2.1", "crm_prd_info", "repeated prd_id", "zero", duplicate_product_ids),
+         measure=_rows_where(lambda s: Q.not_accepted("cst_gndr", GENDER_VALUES))),
+    Rule("1.9", "crm_cust_info", "shared cst_key", "review", build=shared_customer_keys),
+    Rule("1.10", "crm_cust_info", "all rows", "review", measure=_ALL_ROWS),
+    Rule("2.1", "crm_prd_info", "repeated prd_id", "zero", build=duplicate_product_ids),
     Rule("2.2", "crm_prd_info", "NULL prd_id", "zero",
-         lambda s: Q.check_not_null(s.products, ["prd_id"])),
-    Rule("2.3", "crm_prd_info", "prd_cost NULL or negative", "zero", product_cost_issues),
-    Rule("2.4", "crm_prd_info", "values of prd_line", "review",
-         lambda s: Q.profile_values(s.products, "prd_line")),
-    Rule("2.5", "crm_prd_info", "non-standard prd_line", "zero", invalid_product_lines),
-    Rule("2.6", "crm_prd_info", "prd_end_dt before prd_start_dt", "zero", product_date_order),
-    Rule("2.7", "crm_prd_info", "NULL prd_start_dt", "review", missing_product_starts),
+         measure=_rows_where(lambda s: F.col("prd_id").isNull())),
+    Rule("2.3", "crm_prd_info", "prd_cost NULL or negative", "zero",
+         measure=_rows_where(lambda s: Q.below_minimum("prd_cost", 0))),
+    Rule("2.4", "crm_prd_info", "values of prd_line", "review", measure=_values_of("prd_line")),
+    Rule("2.5", "crm_prd_info", "non-standard prd_line", "zero",
+         measure=_rows_where(lambda s: Q.not_accepted("prd_line", PRODUCT_LINE_VALUES))),
+    Rule("2.6", "crm_prd_info", "prd_end_dt before prd_start_dt", "zero",
+         measure=_rows_where(lambda s: Q.out_of_order([("prd_start_dt", "prd_end_dt")]))),
+    Rule("2.7", "crm_prd_info", "NULL prd_start_dt", "review",
+         measure=_rows_where(lambda s: F.col("prd_start_dt").isNull())),
     Rule("2.8", "crm_prd_info", "repeated (prd_key, prd_start_dt)", "zero",
-         duplicate_product_versions),
+         build=duplicate_product_versions),
     Rule("2.9", "crm_prd_info", "break between consecutive versions", "zero",
-         product_version_breaks),
-    Rule("2.10", "crm_prd_info", "all rows", "review", _rows("crm_prd_info")),
+         build=product_version_breaks),
+    Rule("2.10", "crm_prd_info", "all rows", "review", measure=_ALL_ROWS),
     Rule("3.1", "crm_sales_details", "sls_prd_key matching no product", "zero",
-         orphan_sales_products),
+         build=orphan_sales_products),
     Rule("3.2", "crm_sales_details", "sls_cust_id matching no customer", "zero",
-         orphan_sales_customers),
+         build=orphan_sales_customers),
     Rule("3.3", "crm_sales_details", "NULL order number, product key or customer id", "zero",
-         missing_sales_keys),
+         measure=_rows_where(lambda s: ~Q.all_present(["sls_ord_num", "sls_prd_key", "sls_cust_id"]))),
     Rule("3.4", "crm_sales_details", "date before 1900 or after the run clock", "zero",
-         sales_dates_out_of_range),
+         measure=_rows_where(lambda s: Q.outside_dates(["sls_order_dt", "sls_ship_dt", "sls_due_dt"],
+                                                       lo=EARLIEST_DATE, hi=s.as_of.date()))),
     Rule("3.5", "crm_sales_details", "order date after ship or due date", "zero",
-         sales_date_order),
+         measure=_rows_where(lambda s: Q.out_of_order([("sls_order_dt", "sls_ship_dt"),
+                                                       ("sls_order_dt", "sls_due_dt")]))),
     Rule("3.6", "crm_sales_details", "amount unlike quantity times price", "zero",
-         sales_amount_formula),
+         measure=_rows_where(lambda s: F.col("sls_sales").isNull() | (F.col("sls_sales") <= 0)
+                             | (F.col("sls_sales") != expected_amount("sls_quantity", "sls_price")))),
     Rule("3.7", "crm_sales_details", "quantity NULL or not positive", "zero",
-         lambda s: Q.check_minimum(s.sales, "sls_quantity", 0, inclusive=False)),
+         measure=_rows_where(lambda s: Q.below_minimum("sls_quantity", 0, inclusive=False))),
     Rule("3.8", "crm_sales_details", "price NULL or not positive", "zero",
-         lambda s: Q.check_minimum(s.sales, "sls_price", 0, inclusive=False)),
+         measure=_rows_where(lambda s: Q.below_minimum("sls_price", 0, inclusive=False))),
     Rule("3.9", "crm_sales_details", "repeated (order, product, customer)", "review",
-         duplicate_sales_lines),
-    Rule("3.10", "crm_sales_details", "all rows", "review", _rows("crm_sales_details")),
-    Rule("4.1", "erp_cust_az12", "cid matching no customer", "zero", orphan_demographics),
-    Rule("4.2", "erp_cust_az12", "repeated cid", "zero", duplicate_demographic_ids),
+         build=duplicate_sales_lines),
+    Rule("3.10", "crm_sales_details", "all rows", "review", measure=_ALL_ROWS),
+    Rule("4.1", "erp_cust_az12", "cid matching no customer", "zero", build=orphan_demographics),
+    Rule("4.2", "erp_cust_az12", "repeated cid", "zero", build=duplicate_demographic_ids),
     Rule("4.3", "erp_cust_az12", "bdate after the run clock", "zero",
-         lambda s: s.demographics.where(Q.outside_dates(["bdate"], hi=s.as_of.date()))),
+         measure=_rows_where(lambda s: Q.outside_dates(["bdate"], hi=s.as_of.date()))),
     Rule("4.4", "erp_cust_az12", "bdate before 1924", "review",
-         lambda s: s.demographics.where(Q.outside_dates(["bdate"], lo=EARLIEST_BIRTH))),
-    Rule("4.5", "erp_cust_az12", "values of gen", "review",
-         lambda s: Q.profile_values(s.demographics, "gen")),
-    Rule("4.6", "erp_cust_az12", "non-standard gen", "zero", invalid_erp_gender),
-    Rule("4.7", "erp_cust_az12", "all rows", "review", _rows("erp_cust_az12")),
-    Rule("5.1", "erp_loc_a101", "cid matching no customer", "zero", orphan_locations),
-    Rule("5.2", "erp_loc_a101", "repeated cid", "zero", duplicate_location_ids),
+         measure=_rows_where(lambda s: Q.outside_dates(["bdate"], lo=EARLIEST_BIRTH))),
+    Rule("4.5", "erp_cust_az12", "values of gen", "review", measure=_values_of("gen")),
+    Rule("4.6", "erp_cust_az12", "non-standard gen", "zero",
+         measure=_rows_where(lambda s: Q.not_accepted("gen", GENDER_VALUES))),
+    Rule("4.7", "erp_cust_az12", "all rows", "review", measure=_ALL_ROWS),
+    Rule("5.1", "erp_loc_a101", "cid matching no customer", "zero", build=orphan_locations),
+    Rule("5.2", "erp_loc_a101", "repeated cid", "zero", build=duplicate_location_ids),
     Rule("5.3", "erp_loc_a101", "cid containing a hyphen", "zero",
-         lambda s: Q.check_forbidden_pattern(s.locations, "cid", "%-%")),
-    Rule("5.4", "erp_loc_a101", "values of cntry", "review",
-         lambda s: Q.profile_values(s.locations, "cntry")),
+         measure=_rows_where(lambda s: F.col("cid").ilike("%-%"))),
+    Rule("5.4", "erp_loc_a101", "values of cntry", "review", measure=_values_of("cntry")),
     Rule("5.5", "erp_loc_a101", "blank cntry", "zero",
-         lambda s: Q.check_not_blank(s.locations, ["cntry"])),
+         measure=_rows_where(lambda s: Q.blank("cntry"))),
     Rule("5.6", "erp_loc_a101", "cntry still a country code", "zero",
-         lambda s: Q.check_forbidden_values(s.locations, "cntry", COUNTRY_CODES)),
-    Rule("5.7", "erp_loc_a101", "all rows", "review", _rows("erp_loc_a101")),
+         measure=_rows_where(lambda s: ci(F.col("cntry")).isin(list(COUNTRY_CODES)))),
+    Rule("5.7", "erp_loc_a101", "all rows", "review", measure=_ALL_ROWS),
     Rule("6.1", "erp_px_cat_g1v2", "repeated id", "zero",
-         lambda s: Q.check_unique(s.categories, ["id"])),
+         build=lambda s: Q.check_unique(s.categories, ["id"])),
     Rule("6.2", "erp_px_cat_g1v2", "NULL id", "zero",
-         lambda s: Q.check_not_null(s.categories, ["id"])),
+         measure=_rows_where(lambda s: F.col("id").isNull())),
     Rule("6.3", "crm_prd_info", "cat_id matching no category", "zero",
-         missing_product_categories),
+         build=missing_product_categories),
     Rule("6.4", "erp_px_cat_g1v2", "blank cat or subcat", "review",
-         lambda s: Q.check_not_blank(s.categories, ["cat", "subcat"])),
-    Rule("6.5", "erp_px_cat_g1v2", "all rows", "review", _rows("erp_px_cat_g1v2")),
+         measure=_rows_where(lambda s: Q.blank("cat") | Q.blank("subcat"))),
+    Rule("6.5", "erp_px_cat_g1v2", "all rows", "review", measure=_ALL_ROWS),
 ]
 
 
@@ -425,16 +443,33 @@ def quality_checks(silver: Silver, rules: list[Rule] | None = None) -> DataFrame
     """All numbered rules with their offending row counts.
 
     Columns: check_id, table_name, description, expectation, offending_rows
-    and passed (True when a 'zero' rule found nothing; NULL for review rules).
-    Each rule contributes one aggregate row; Spark runs the branches as one
-    job.
+    and passed (True when a 'zero' rule found nothing; NULL for review rules;
+    for value listings the count is the number of distinct values).
+    Row-level rules of one table are one aggregation over it; each grouped
+    or reference rule is one more aggregation.
     """
     rules = rules if rules is not None else RULES
-    parts = [r.build(silver).agg(F.count(F.lit(1)).alias("offending_rows")).select(
-                 F.lit(r.check_id).alias("check_id"), F.lit(r.table_name).alias("table_name"),
-                 F.lit(r.description).alias("description"), F.lit(r.expectation).alias("expectation"),
-                 "offending_rows")
-             for r in rules]
-    out = reduce(DataFrame.unionAll, parts)
-    return out.withColumn("passed", F.when(F.col("expectation") == "zero",
-                                           F.col("offending_rows") == 0))
+    spark = silver.raw.spark
+    parts = []
+    for table in dict.fromkeys(r.table_name for r in rules if r.measure is not None):
+        measured = [r for r in rules if r.measure is not None and r.table_name == table]
+        counts = silver.table(table).agg(
+            *[r.measure(silver).cast("long").alias(f"_m{i}") for i, r in enumerate(measured)])
+        pairs = F.array(*[F.struct(F.lit(r.check_id).alias("check_id"),
+                                   F.col(f"_m{i}").alias("offending_rows"))
+                          for i, r in enumerate(measured)])
+        parts.append(counts.select(F.inline(pairs)))
+    for r in rules:
+        if r.build is not None:
+            parts.append(r.build(silver).agg(F.count(F.lit(1)).alias("offending_rows"))
+                         .select(F.lit(r.check_id).alias("check_id"), "offending_rows"))
+    counts = reduce(DataFrame.unionAll, parts)
+    catalog = spark.createDataFrame(
+        [(i, r.check_id, r.table_name, r.description, r.expectation) for i, r in enumerate(rules)],
+        "_order int, check_id string, table_name string, description string, expectation string")
+    return (F.broadcast(catalog).join(counts, "check_id", "left")
+            .select("check_id", "table_name", "description", "expectation",
+                    F.coalesce("offending_rows", F.lit(0)).cast("long").alias("offending_rows"),
+                    F.when(F.col("expectation") == "zero", F.col("offending_rows") == 0).alias("passed"),
+                    "_order")
+            .orderBy("_order").drop("_order"))

@@ -18,12 +18,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.config import AS_OF
-from strata.functions.text import ci_sql
+from strata.functions.text import ci, ci_sql
 from strata.operators.keys import assign_surrogate_key, numbering_view_sql
 from strata.plans.silver import Silver
 from strata.schemas import GOLD_DDL, column_names
+from strata.sources.materialize import broadcast_row_limit, materialize
 
 CUSTOMER_COLUMNS = column_names(GOLD_DDL["dim_customers"])[1:]
 PRODUCT_COLUMNS = column_names(GOLD_DDL["dim_products"])[1:]
@@ -106,44 +108,113 @@ def build_dim_products(products: DataFrame, categories: DataFrame,
     return assign_surrogate_key(enriched, PRODUCT_ORDER, "product_key", buckets)
 
 
-def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date",
+                "due_date", "sales_amount", "quantity", "price"]
+# Dimension attributes carried along for reports, so a report does not join
+# the dimensions a second time.
+DETAIL_PRODUCT_COLUMNS = ["product_number", "category"]
+DETAIL_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "country"]
+
+
+def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
+                     broadcast_products: bool = False, broadcast_customers: bool = False,
+                     detail: bool = False) -> DataFrame:
     """Sales fact: each silver sale with the surrogate keys of its matches.
 
-    Every sale takes the *current* product version, whatever its date.
+    Every sale takes the *current* product version, whatever its date.  A
+    dimension is broadcast only when the caller has checked its size;
+    otherwise Spark chooses the join and splits skewed sales partitions.
+    With ``detail`` the matched dimension attributes are kept as well.
     """
-    return sales.sparkSession.sql(FACT_SQL, sales=sales, products=dim_products,
-                                  customers=dim_customers)
+    products = dim_products.select(
+        "product_key", ci(F.col("product_number")).alias("_product_match"),
+        *(DETAIL_PRODUCT_COLUMNS if detail else []))
+    customers = dim_customers.select(
+        "customer_key", F.col("customer_id").alias("_customer_match"),
+        *(DETAIL_CUSTOMER_COLUMNS if detail else []))
+    if broadcast_products:
+        products = F.broadcast(products)
+    if broadcast_customers:
+        customers = F.broadcast(customers)
+    joined = (sales.join(products, ci(sales["sls_prd_key"]) == products["_product_match"], "left")
+                   .join(customers, sales["sls_cust_id"] == customers["_customer_match"], "left"))
+    out = [F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
+           F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
+           F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
+           F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price")]
+    if detail:
+        out += DETAIL_PRODUCT_COLUMNS + DETAIL_CUSTOMER_COLUMNS
+    return joined.select(*out)
 
 
 class Gold:
-    """The star schema of one raw folder; dimensions are built once and shared
-    by the fact, so their keys agree within one run."""
+    """The star schema of one raw folder.
 
-    def __init__(self, silver: Silver):
+    Each dimension is built once, stored in the shared checkpoint folder and
+    counted; the fact and every report read the stored rows, so keys agree
+    within the run and no dimension is recomputed.  A dimension is broadcast
+    into the fact join only when its row count is under the broadcast limit.
+    """
+
+    def __init__(self, silver: Silver, broadcast_rows: int | None = None):
         self.silver = silver
-        self._dims: dict[str, DataFrame] = {}
+        self._dims: dict[str, tuple[DataFrame, int]] = {}
+        self._broadcast_rows = broadcast_rows
 
     @classmethod
     def from_source(cls, spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF) -> "Gold":
         return cls(Silver(spark, source_dir, as_of))
 
+    @property
+    def broadcast_rows(self) -> int:
+        if self._broadcast_rows is None:
+            self._broadcast_rows = broadcast_row_limit(self.silver.raw.spark)
+        return self._broadcast_rows
+
+    def _dimension(self, name: str, build) -> tuple[DataFrame, int]:
+        if name not in self._dims:
+            self._dims[name] = materialize(build())
+        return self._dims[name]
+
     @property
     def dim_customers(self) -> DataFrame:
-        if "customers" not in self._dims:
-            s = self.silver
-            self._dims["customers"] = build_dim_customers(s.customers, s.demographics, s.locations)
-        return self._dims["customers"]
+        s = self.silver
+        return self._dimension("customers", lambda: build_dim_customers(
+            s.customers, s.demographics, s.locations))[0]
 
     @property
     def dim_products(self) -> DataFrame:
-        if "products" not in self._dims:
-            s = self.silver
-            self._dims["products"] = build_dim_products(s.products, s.categories)
-        return self._dims["products"]
+        s = self.silver
+        return self._dimension("products", lambda: build_dim_products(s.products, s.categories))[0]
+
+    def _fact(self, detail: bool) -> DataFrame:
+        customers, products = self.dim_customers, self.dim_products
+        customer_rows, product_rows = self._dims["customers"][1], self._dims["products"][1]
+        return build_fact_sales(self.silver.sales, products, customers,
+                                broadcast_products=product_rows <= self.broadcast_rows,
+                                broadcast_customers=customer_rows <= self.broadcast_rows,
+                                detail=detail)
+
+    def spelling(self, dimension: str, column: str) -> DataFrame:
+        """One row per text value of a dimension column, ignoring case and
+        trailing spaces: ``_match`` (the comparison form) and the smallest
+        spelling.  Aggregating on ``_match`` and joining this afterwards keeps
+        string minimums out of large aggregations."""
+        dim = self.dim_products if dimension == "products" else self.dim_customers
+        rows = self._dims[dimension][1]
+        table = (dim.select(ci(F.col(column)).alias("_match"), F.col(column)).distinct()
+                    .groupBy("_match").agg(F.min(column).alias(column)))
+        return F.broadcast(table) if rows <= self.broadcast_rows else table
 
     @property
     def fact_sales(self) -> DataFrame:
-        return build_fact_sales(self.silver.sales, self.dim_products, self.dim_customers)
+        return self._fact(detail=False)
+
+    @property
+    def fact_detail(self) -> DataFrame:
+        """The fact with product number and category and customer id, number
+        and country of the matched dimension rows (NULL when unmatched)."""
+        return self._fact(detail=True)
 
 
 def gold_view_sql(spark: SparkSession, silver_tables: dict[str, str], dim_views: dict[str, str],

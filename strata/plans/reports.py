@@ -46,13 +46,14 @@ def cumulative_sales_by_month(gold: Gold) -> DataFrame:
 
 
 def customer_report(gold: Gold) -> DataFrame:
-    """Orders, revenue, quantity, products and order span per customer."""
-    fact = gold.fact_sales
-    customers = gold.dim_customers.select("customer_key", "customer_id", "customer_number")
-    joined = fact.join(customers, "customer_key")
-    return (joined.groupBy("customer_id")
-                  .agg(F.min("customer_number").alias("customer_number"),
-                       F.countDistinct("order_number").alias("orders"),
+    """Orders, revenue, quantity, products and order span per customer.
+
+    All dimension rows of one customer id carry its one customer number, so
+    both are grouping keys and no string aggregate is needed.
+    """
+    joined = gold.fact_detail.where(F.col("customer_key").isNotNull())
+    return (joined.groupBy("customer_id", "customer_number")
+                  .agg(F.countDistinct("order_number").alias("orders"),
                        F.sum("sales_amount").alias("total_sales"),
                        F.sum("quantity").alias("total_quantity"),
                        F.countDistinct("product_key").alias("products"),
@@ -60,46 +61,48 @@ def customer_report(gold: Gold) -> DataFrame:
                        F.max("order_date").alias("last_order_date")))
 
 
+def _spelled(per_group: DataFrame, spellings: DataFrame, column: str, columns: list[str]) -> DataFrame:
+    """Attach the shown spelling of each aggregated text group (NULL stays NULL)."""
+    return (per_group.join(spellings, per_group["_group"].eqNullSafe(spellings["_match"]), "left")
+                     .select(*[F.col(c) for c in columns]))
+
+
 def product_performance(gold: Gold) -> DataFrame:
     """Orders, customers, revenue, quantity, price and sale span per product
     number; a number with two current versions combines both."""
-    products = gold.dim_products.select("product_key", "product_number")
-    joined = gold.fact_sales.join(products, "product_key")
-    return (joined.groupBy(ci(F.col("product_number")).alias("_product"))
-                  .agg(F.min("product_number").alias("product_number"),
-                       F.countDistinct("order_number").alias("orders"),
-                       F.countDistinct("customer_key").alias("customers"),
-                       F.sum("sales_amount").alias("total_sales"),
-                       F.sum("quantity").alias("total_quantity"),
-                       F.avg("price").alias("avg_price"),
-                       F.min("order_date").alias("first_sale_date"),
-                       F.max("order_date").alias("last_sale_date"))
-                  .drop("_product"))
+    joined = gold.fact_detail.where(F.col("product_key").isNotNull())
+    per_product = (joined.groupBy(ci(F.col("product_number")).alias("_group"))
+                         .agg(F.countDistinct("order_number").alias("orders"),
+                              F.countDistinct("customer_key").alias("customers"),
+                              F.sum("sales_amount").alias("total_sales"),
+                              F.sum("quantity").alias("total_quantity"),
+                              F.avg("price").alias("avg_price"),
+                              F.min("order_date").alias("first_sale_date"),
+                              F.max("order_date").alias("last_sale_date")))
+    return _spelled(per_product, gold.spelling("products", "product_number"), "product_number",
+                    ["product_number", "orders", "customers", "total_sales", "total_quantity",
+                     "avg_price", "first_sale_date", "last_sale_date"])
 
 
 def sales_by_country(gold: Gold) -> DataFrame:
     """Revenue, customers and lines per customer country (NULL: unknown)."""
-    customers = gold.dim_customers.select("customer_key", "country")
-    joined = gold.fact_sales.join(customers, "customer_key", "left")
-    return (joined.groupBy(ci(F.col("country")).alias("_country"))
-                  .agg(F.min("country").alias("country"),
-                       F.sum("sales_amount").alias("total_sales"),
-                       F.countDistinct("customer_key").alias("customers"),
-                       F.count(F.lit(1)).alias("order_lines"))
-                  .drop("_country"))
+    per_country = (gold.fact_detail.groupBy(ci(F.col("country")).alias("_group"))
+                       .agg(F.sum("sales_amount").alias("total_sales"),
+                            F.countDistinct("customer_key").alias("customers"),
+                            F.count(F.lit(1)).alias("order_lines")))
+    return _spelled(per_country, gold.spelling("customers", "country"), "country",
+                    ["country", "total_sales", "customers", "order_lines"])
 
 
 def sales_by_category(gold: Gold) -> DataFrame:
     """Revenue and its share per product category (NULL: unknown)."""
-    products = gold.dim_products.select("product_key", "category")
-    joined = gold.fact_sales.join(products, "product_key", "left")
-    per_category = (joined.groupBy(ci(F.col("category")).alias("_category"))
-                          .agg(F.min("category").alias("category"),
-                               F.sum("sales_amount").alias("total_sales"),
-                               F.count(F.lit(1)).alias("order_lines"))
-                          .drop("_category"))
+    per_category = (gold.fact_detail.groupBy(ci(F.col("category")).alias("_group"))
+                        .agg(F.sum("sales_amount").alias("total_sales"),
+                             F.count(F.lit(1)).alias("order_lines")))
+    named = _spelled(per_category, gold.spelling("products", "category"), "category",
+                     ["category", "total_sales", "order_lines"])
     grand = F.sum("total_sales").over(Window.partitionBy())
-    return per_category.withColumn(
+    return named.withColumn(
         "share_of_sales",
         F.when(grand != 0, F.col("total_sales").cast("double") / grand.cast("double")))
 
@@ -110,12 +113,12 @@ def top_products_by_revenue(gold: Gold, n: int = 10) -> DataFrame:
     Ties go to the smaller product number.  ``orderBy().limit()`` keeps a
     bounded top-n per task and merges them.
     """
-    products = gold.dim_products.select("product_key", "product_number")
-    per_product = (gold.fact_sales.join(products, "product_key")
-                   .groupBy(ci(F.col("product_number")).alias("_product"))
-                   .agg(F.min("product_number").alias("product_number"),
-                        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("total_sales")))
-    top = per_product.orderBy(F.col("total_sales").desc(), F.col("product_number").asc()).limit(n)
+    per_product = (gold.fact_detail.where(F.col("product_key").isNotNull())
+                   .groupBy(ci(F.col("product_number")).alias("_group"))
+                   .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("total_sales")))
+    named = _spelled(per_product, gold.spelling("products", "product_number"), "product_number",
+                     ["product_number", "total_sales"])
+    top = named.orderBy(F.col("total_sales").desc(), F.col("product_number").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("total_sales").desc(),
                                               F.col("product_number").asc()))
     return top.select(rank.cast("int").alias("rank"), "product_number", "total_sales")
