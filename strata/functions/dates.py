@@ -27,7 +27,7 @@ def parse_int_date(col, strict: bool = True) -> Column:
         month = ((c % 10_000) / 100).cast("int")
         parsed = F.make_date(year, month, c % 100)
     else:
-        parsed = F.try_to_date(c.cast("string"), F.lit("yyyyMMdd"))
+        parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
     return F.when(c.between(10_000_000, 99_999_999), parsed)
 
 

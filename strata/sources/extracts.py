@@ -49,7 +49,7 @@ SALES_FIELDS = column_names(BRONZE_DDL["crm_sales_details"])
 SALES_TEXT_FIELDS = {"sls_ord_num", "sls_prd_key"}
 SALES_LONG_FIELDS = {"sls_cust_id"}
 TEXT_WIDTH = 50
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def _field(fields: Column, i: int) -> Column:

@@ -56,3 +56,27 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], label: str = ""
     assert len(actual) == len(expected), f"{label}: {len(actual)} rows, expected {len(expected)}"
     for i, (a, e) in enumerate(zip(actual, expected)):
         assert a == e, f"{label}: row {i} differs:\n  got      {a}\n  expected {e}"
+
+
+def write_raw(spark, folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write small raw tables (bronze schemas) as Parquet under ``folder``.
+
+    Tables not given are written empty, so every job finds all six.
+    """
+    from strata.schemas import BRONZE_DDL, schema_of
+
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, ddl in BRONZE_DDL.items():
+        rows = tables.get(name, [])
+        spark.createDataFrame(rows, schema_of(ddl)).coalesce(1).write.mode("overwrite").parquet(
+            str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def ts(text: str):
+    """A zone-less timestamp from ISO text."""
+    return _dt.datetime.fromisoformat(text)
+
+
+def d(text: str):
+    return _dt.date.fromisoformat(text)
