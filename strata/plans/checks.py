@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import AS_OF
-from strata.functions import ci, expected_amount
+from strata.functions import ci, ci_sql, expected_amount
 from strata.operators import quality as Q
 from strata.operators.versions import version_breaks
 from strata.plans.silver import Silver
@@ -183,7 +183,7 @@ def product_version_breaks(silver: Silver) -> DataFrame:
     """Versions whose end is not the day before the next version of the same
     product number starts."""
     df = silver.products
-    return version_breaks(df, [ci(F.col("prd_key"))], "prd_start_dt", "prd_end_dt",
+    return version_breaks(df, [ci_sql("prd_key")], "prd_start_dt", "prd_end_dt",
                           tiebreak=["prd_id", "cat_id", "prd_end_dt"]).select(
         "prd_id", "prd_key", "prd_start_dt", "prd_end_dt", "next_start_dt")
 

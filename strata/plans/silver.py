@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.config import AS_OF
 from strata.functions import (
     as_of_timestamp,
-    ci,
+    ci_sql,
     decode_codes,
     derive_unit_price,
     null_future_dates,
@@ -71,8 +71,10 @@ def cleanse_products(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     product number filed under two categories forms two chains.  The end of
     a version is the day before the next version starts; the last is open.
     """
-    chain = [ci(F.col("prd_key"))]
-    return raw.select(
+    chained = close_validity(
+        raw, [ci_sql("prd_key")], "prd_start_dt",
+        tiebreak=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"], name="_end")
+    return chained.select(
         "prd_id",
         split_category("prd_key").alias("cat_id"),
         split_product_number("prd_key").alias("prd_key"),
@@ -80,9 +82,7 @@ def cleanse_products(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
-        close_validity(chain, F.col("prd_start_dt"),
-                       tiebreak=[F.col("prd_id"), F.col("prd_key"), F.col("prd_nm"),
-                                 F.col("prd_cost"), F.col("prd_line")]).alias("prd_end_dt"),
+        F.col("_end").alias("prd_end_dt"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
     )
 
