@@ -45,3 +45,8 @@ def null_future_dates(col, as_of: _dt.datetime = AS_OF) -> Column:
     """NULL for dates after the run clock; earlier dates are kept."""
     c = as_col(col)
     return F.when(c <= as_of_date(as_of), c)
+
+
+def stamp_load_time(df, as_of: _dt.datetime = AS_OF, name: str = "dwh_create_date"):
+    """Add the run clock as the load timestamp of every row."""
+    return df.withColumn(name, as_of_timestamp(as_of))

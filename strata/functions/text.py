@@ -80,3 +80,11 @@ def strip_prefix(col, prefix: str) -> Column:
 def strip_separators(col, chars: str = "-") -> Column:
     """Remove every occurrence of each character in ``chars``."""
     return F.translate(as_col(col), chars, "")
+
+
+def prefer_source(primary, fallback, missing: str = "n/a") -> Column:
+    """The primary value unless it is missing (NULL or ``missing``, compared
+    ignoring case and trailing spaces), then the fallback, then ``missing``."""
+    p = as_col(primary)
+    return F.when(ci(p) != F.lit(missing.upper()), p).otherwise(
+        F.coalesce(as_col(fallback), F.lit(missing)))

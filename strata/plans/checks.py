@@ -96,7 +96,8 @@ def code_value_profile(silver: Silver) -> DataFrame:
     parts = [Q.profile_values(silver.table(t), c).select(
                  F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "row_count")
              for t, c in PROFILED_CODES]
-    return reduce(DataFrame.unionAll, parts)
+    return reduce(DataFrame.unionAll, parts).orderBy(
+        "table_name", "column_name", F.col("value").asc_nulls_first())
 
 
 # --- demographics and locations ---------------------------------------------

@@ -16,12 +16,14 @@ joined with skewed partitions split.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import AS_OF
 from strata.functions.text import ci, ci_sql
+from strata.operators.joins import enrich
 from strata.operators.keys import assign_surrogate_key, numbering_view_sql
 from strata.plans.silver import Silver
 from strata.schemas import GOLD_DDL, column_names
@@ -126,18 +128,10 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     otherwise Spark chooses the join and splits skewed sales partitions.
     With ``detail`` the matched dimension attributes are kept as well.
     """
-    products = dim_products.select(
-        "product_key", ci(F.col("product_number")).alias("_product_match"),
-        *(DETAIL_PRODUCT_COLUMNS if detail else []))
-    customers = dim_customers.select(
-        "customer_key", F.col("customer_id").alias("_customer_match"),
-        *(DETAIL_CUSTOMER_COLUMNS if detail else []))
-    if broadcast_products:
-        products = F.broadcast(products)
-    if broadcast_customers:
-        customers = F.broadcast(customers)
-    joined = (sales.join(products, ci(sales["sls_prd_key"]) == products["_product_match"], "left")
-                   .join(customers, sales["sls_cust_id"] == customers["_customer_match"], "left"))
+    joined = enrich(sales, dim_products, {"sls_prd_key": "product_number"},
+                    ["product_key", *(DETAIL_PRODUCT_COLUMNS if detail else [])], broadcast_products)
+    joined = enrich(joined, dim_customers, {"sls_cust_id": "customer_id"},
+                    ["customer_key", *(DETAIL_CUSTOMER_COLUMNS if detail else [])], broadcast_customers)
     out = [F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
            F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
            F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
@@ -187,7 +181,20 @@ class Gold:
         s = self.silver
         return self._dimension("products", lambda: build_dim_products(s.products, s.categories))[0]
 
+    def build_dimensions(self) -> None:
+        """Build and store both dimensions, as two concurrent Spark jobs."""
+        missing = [n for n in ("customers", "products") if n not in self._dims]
+        if len(missing) < 2:
+            for name in missing:
+                getattr(self, f"dim_{name}")
+            return
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for future in [pool.submit(lambda: self.dim_customers),
+                           pool.submit(lambda: self.dim_products)]:
+                future.result()
+
     def _fact(self, detail: bool) -> DataFrame:
+        self.build_dimensions()
         customers, products = self.dim_customers, self.dim_products
         customer_rows, product_rows = self._dims["customers"][1], self._dims["products"][1]
         return build_fact_sales(self.silver.sales, products, customers,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +29,8 @@ class LoadFailed(RuntimeError):
 
 
 def _load_table(wh: Warehouse, run_id: str, layer: str, name: str, ddl: str,
-                build: Callable[[], DataFrame]) -> int:
+                build: Callable[[], DataFrame], audit: list[tuple]) -> int:
+    """Replace one table and record its audit row in ``audit``."""
     started = utc_now()
     try:
         obs = Observation(f"rows_{layer}_{name}_{run_id}")
@@ -37,13 +39,37 @@ def _load_table(wh: Warehouse, run_id: str, layer: str, name: str, ddl: str,
         wh.full_refresh(df, layer, name)
         rows = int(obs.get["rows"])
     except Exception as exc:
-        wh.append_audit([(run_id, layer, name, None, "failed", started, utc_now(),
-                          f"{type(exc).__name__}: {exc}"[:4000])])
+        audit.append((run_id, layer, name, None, "failed", started, utc_now(),
+                      f"{type(exc).__name__}: {exc}"[:4000]))
         raise
-    wh.append_audit([(run_id, layer, name, rows, "success", started, utc_now(), None)])
+    audit.append((run_id, layer, name, rows, "success", started, utc_now(), None))
     return rows
 
 
+def _load_tables(wh: Warehouse, run_id: str, layer: str,
+                 steps: dict[str, tuple[str, Callable[[], DataFrame]]]) -> dict[str, int]:
+    """Load independent tables as concurrent Spark jobs.
+
+    Every step runs even if another fails; the audit rows of all steps are
+    appended in one write (concurrent writers never share a table folder),
+    then any failure is raised.
+    """
+    audit: list[tuple] = []
+    counts, failures = {}, []
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
+        futures = {name: pool.submit(_load_table, wh, run_id, layer, name, ddl, build, audit)
+                   for name, (ddl, build) in steps.items()}
+        for name, future in futures.items():
+            try:
+                counts[name] = future.result()
+            except Exception as exc:
+                failures.append(f"{name}: {type(exc).__name__}")
+    wh.append_audit(audit)
+    if failures:
+        raise LoadFailed(f"{layer} load failed for " + ", ".join(failures))
+    return {name: counts[name] for name in steps}
+
+
 def _summary(spark: SparkSession, layer: str, counts: dict[str, int], count_name: str) -> DataFrame:
     rows = [(layer, name, n, "success") for name, n in counts.items()]
     return spark.createDataFrame(
@@ -55,17 +81,17 @@ def load_bronze(spark: SparkSession, extract_dir: str, wh: Warehouse,
     """Full refresh of the six bronze tables from the CSV extracts.
 
     Each extract is read with its declared schema and fails on an
-    unparsable row.  The first failure is audited and raised; the tables
-    loaded before it stay loaded.  Returns (layer, table_name, rows_loaded,
-    status) per table.
+    unparsable row.  The six loads run as concurrent jobs; a failing table
+    is audited, the others still load, and the job raises afterwards.
+    Returns (layer, table_name, rows_loaded, status) per table.
     """
     run_id = run_id or new_run_id()
     wh.create_layers()
-    counts = {}
-    for name in TABLES:
-        path = f"{extract_dir.rstrip('/')}/{SOURCE_FILES[name]}"
-        counts[name] = _load_table(wh, run_id, "bronze", name, BRONZE_DDL[name],
-                                   lambda p=path, n=name: read_extract(spark, p, BRONZE_DDL[n]))
+    root = extract_dir.rstrip("/")
+    steps = {name: (BRONZE_DDL[name],
+                    lambda n=name: read_extract(spark, f"{root}/{SOURCE_FILES[n]}", BRONZE_DDL[n]))
+             for name in TABLES}
+    counts = _load_tables(wh, run_id, "bronze", steps)
     return _summary(spark, "bronze", counts, "rows_loaded")
 
 
@@ -73,22 +99,16 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: _dt.datetime = AS_OF,
                 run_id: str | None = None) -> DataFrame:
     """Rebuild the six silver tables from bronze with one load timestamp.
 
-    The six steps are independent: a failing table is audited and the
-    others still load; the job raises afterwards.  Returns (layer,
+    The six steps are independent and run as concurrent jobs: a failing
+    table is audited and the others still load; the job raises afterwards.  Returns (layer,
     table_name, rows_inserted, status) per table.
     """
     run_id = run_id or new_run_id()
     wh.create_layers()
-    counts, failures = {}, []
-    for name in TABLES:
-        def build(n=name):
-            return CLEANSERS[n](wh.read("bronze", n), as_of)
-        try:
-            counts[name] = _load_table(wh, run_id, "silver", name, SILVER_DDL[name], build)
-        except Exception as exc:
-            failures.append(f"{name}: {type(exc).__name__}")
-    if failures:
-        raise LoadFailed("silver load failed for " + ", ".join(failures))
+    steps = {name: (SILVER_DDL[name],
+                    lambda n=name: CLEANSERS[n](wh.read("bronze", n), as_of))
+             for name in TABLES}
+    counts = _load_tables(wh, run_id, "silver", steps)
     return _summary(spark, "silver", counts, "rows_inserted")
 
 
@@ -107,22 +127,13 @@ def publish_gold_views(spark: SparkSession, wh: Warehouse, buckets: int = 8) ->
     views = {name: wh.table("gold", name) for name in ("dim_customers", "dim_products", "fact_sales")}
     texts = G.gold_view_sql(spark, silver_table_names(wh), views, buckets)
     for name in ("dim_customers", "dim_products", "fact_sales"):
-        if _is_table(spark, views[name]):
-            spark.sql(f"DROP TABLE {views[name]}")
-        spark.sql(f"CREATE OR REPLACE VIEW {views[name]} AS {texts[name]}")
+        wh.publish_view("gold", name, texts[name])
     parts = [spark.table(views[name]).agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(name).alias("view_name"), "row_count")
              for name in views]
     return reduce(DataFrame.unionAll, parts)
 
 
-def _is_table(spark: SparkSession, name: str) -> bool:
-    db, table = [p.strip("`") for p in name.split(".")]
-    if not spark.catalog.tableExists(f"{db}.{table}"):
-        return False
-    return spark.catalog.getTable(f"{db}.{table}").tableType != "VIEW"
-
-
 def materialize_gold(spark: SparkSession, wh: Warehouse, run_id: str | None = None) -> DataFrame:
     """Write both dimensions and the fact as tables in one run.
 
@@ -135,20 +146,17 @@ def materialize_gold(spark: SparkSession, wh: Warehouse, run_id: str | None = No
     silver = {name: wh.read("silver", name) for name in TABLES}
     counts = {}
     for name in ("dim_customers", "dim_products", "fact_sales"):
-        view = wh.table("gold", name)
-        if spark.catalog.tableExists(f"{wh.database('gold')}.{name}") and not _is_table(spark, view):
-            spark.sql(f"DROP VIEW {view}")
-    counts["dim_customers"] = _load_table(
-        wh, run_id, "gold", "dim_customers", GOLD_DDL["dim_customers"],
-        lambda: G.build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
-                                      silver["erp_loc_a101"]))
-    counts["dim_products"] = _load_table(
-        wh, run_id, "gold", "dim_products", GOLD_DDL["dim_products"],
-        lambda: G.build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
-    counts["fact_sales"] = _load_table(
-        wh, run_id, "gold", "fact_sales", GOLD_DDL["fact_sales"],
-        lambda: G.build_fact_sales(silver["crm_sales_details"], wh.read("gold", "dim_products"),
-                                   wh.read("gold", "dim_customers")))
+        wh.drop_view("gold", name)
+    counts = _load_tables(wh, run_id, "gold", {
+        "dim_customers": (GOLD_DDL["dim_customers"], lambda: G.build_dim_customers(
+            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])),
+        "dim_products": (GOLD_DDL["dim_products"], lambda: G.build_dim_products(
+            silver["crm_prd_info"], silver["erp_px_cat_g1v2"])),
+    })
+    counts.update(_load_tables(wh, run_id, "gold", {
+        "fact_sales": (GOLD_DDL["fact_sales"], lambda: G.build_fact_sales(
+            silver["crm_sales_details"], wh.read("gold", "dim_products"),
+            wh.read("gold", "dim_customers")))}))
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 

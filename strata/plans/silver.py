@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from strata.config import AS_OF
 from strata.functions import (
-    as_of_timestamp,
     ci_sql,
     decode_codes,
     derive_unit_price,
@@ -25,6 +24,7 @@ from strata.functions import (
     repair_amount,
     split_category,
     split_product_number,
+    stamp_load_time,
     standardize_values,
     strip_prefix,
     strip_separators,
@@ -51,7 +51,7 @@ def cleanse_customers(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """
     latest = keep_latest(raw.where(F.col("cst_id").isNotNull()), ["cst_id"],
                          F.col("cst_create_date"))
-    return latest.select(
+    return stamp_load_time(latest.select(
         "cst_id",
         "cst_key",
         F.trim("cst_firstname").alias("cst_firstname"),
@@ -59,8 +59,7 @@ def cleanse_customers(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
         decode_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
         decode_codes("cst_gndr", GENDER).alias("cst_gndr"),
         "cst_create_date",
-        as_of_timestamp(as_of).alias("dwh_create_date"),
-    )
+    ), as_of)
 
 
 def cleanse_products(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
@@ -74,7 +73,7 @@ def cleanse_products(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     chained = close_validity(
         raw, [ci_sql("prd_key")], "prd_start_dt",
         tiebreak=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"], name="_end")
-    return chained.select(
+    return stamp_load_time(chained.select(
         "prd_id",
         split_category("prd_key").alias("cat_id"),
         split_product_number("prd_key").alias("prd_key"),
@@ -83,8 +82,7 @@ def cleanse_products(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
         decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
         F.col("_end").alias("prd_end_dt"),
-        as_of_timestamp(as_of).alias("dwh_create_date"),
-    )
+    ), as_of)
 
 
 def cleanse_sales(raw: DataFrame, as_of: _dt.datetime = AS_OF, strict_dates: bool = True) -> DataFrame:
@@ -93,7 +91,7 @@ def cleanse_sales(raw: DataFrame, as_of: _dt.datetime = AS_OF, strict_dates: boo
     Amount and price rules both read the raw values.  No shuffle: the job is
     a single map over the scan.
     """
-    return raw.select(
+    return stamp_load_time(raw.select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
@@ -103,8 +101,7 @@ def cleanse_sales(raw: DataFrame, as_of: _dt.datetime = AS_OF, strict_dates: boo
         repair_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
         derive_unit_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-        as_of_timestamp(as_of).alias("dwh_create_date"),
-    )
+    ), as_of)
 
 
 def cleanse_demographics(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
@@ -112,27 +109,24 @@ def cleanse_demographics(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFra
 
     Gender is matched without trimming: ' M' is not a code and passes as is.
     """
-    return raw.select(
+    return stamp_load_time(raw.select(
         strip_prefix("cid", "NAS").alias("cid"),
         null_future_dates("bdate", as_of).alias("bdate"),
         standardize_values("gen", ERP_GENDER, trim=False).alias("gen"),
-        as_of_timestamp(as_of).alias("dwh_create_date"),
-    )
+    ), as_of)
 
 
 def cleanse_locations(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Remove hyphens from ids; trim countries and spell out country codes."""
-    return raw.select(
+    return stamp_load_time(raw.select(
         strip_separators("cid", "-").alias("cid"),
         standardize_values("cntry", COUNTRY, trim=True).alias("cntry"),
-        as_of_timestamp(as_of).alias("dwh_create_date"),
-    )
+    ), as_of)
 
 
 def cleanse_categories(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Categories are copied unchanged."""
-    return raw.select("id", "cat", "subcat", "maintenance",
-                      as_of_timestamp(as_of).alias("dwh_create_date"))
+    return stamp_load_time(raw.select("id", "cat", "subcat", "maintenance"), as_of)
 
 
 CLEANSERS = {

@@ -66,6 +66,21 @@ class Warehouse:
         columns = self.spark.table(target).columns
         df.select(*columns).write.insertInto(target, overwrite=True)
 
+    def publish_view(self, layer: str, name: str, sql: str) -> None:
+        """Create or replace a view; a table of the same name is dropped first."""
+        target = self.table(layer, name)
+        if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
+            kind = self.spark.catalog.getTable(f"{self.database(layer)}.{name}").tableType
+            if kind != "VIEW":
+                self.spark.sql(f"DROP TABLE {target}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {target} AS {sql}")
+
+    def drop_view(self, layer: str, name: str) -> None:
+        """Drop a view of that name, leaving a table of that name alone."""
+        if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
+            if self.spark.catalog.getTable(f"{self.database(layer)}.{name}").tableType == "VIEW":
+                self.spark.sql(f"DROP VIEW {self.table(layer, name)}")
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
 

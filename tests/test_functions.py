@@ -98,3 +98,23 @@ def test_future_dates(spark):
                                 (_dt.date(1900, 1, 1),)], "d date")
     got = [r[0] for r in df.select(null_future_dates("d")).collect()]
     assert got == [_dt.date(2025, 1, 1), None, None, _dt.date(1900, 1, 1)]
+
+
+def test_prefer_source(spark):
+    from strata.functions import prefer_source
+
+    df = spark.createDataFrame([("Male", "Female"), ("n/a", "Female"), ("n/a", None), ("N/A ", "M"),
+                                (None, "F")], "a string, b string")
+    got = [r[0] for r in df.select(prefer_source("a", "b")).collect()]
+    assert got == ["Male", "Female", "n/a", "M", "F"]
+
+
+def test_lookups(spark):
+    from strata.operators.joins import anti_join, enrich
+
+    base = spark.createDataFrame([("ab ", 1), ("CD", 2), (None, 3)], "k string, v int")
+    lookup = spark.createDataFrame([("AB", "x"), ("ab", "y"), ("ef", "z")], "id string, name string")
+    enriched = sorted((r["v"], r["name"]) for r in enrich(base, lookup, {"k": "id"}, ["name"]).collect())
+    assert enriched == [(1, "x"), (1, "y"), (2, None), (3, None)]
+    orphans = sorted(r["v"] for r in anti_join(base, lookup, {"k": "id"}).collect())
+    assert orphans == [2, 3]
