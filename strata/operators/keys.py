@@ -30,6 +30,10 @@ from pyspark.sql import types as T
 
 # Sampled sort keys per bucket when choosing boundaries.
 OVERSAMPLE = 16
+# Leading sort columns compared against bucket boundaries.  Any prefix of the
+# order keeps buckets in order; a short one keeps the boundary expressions
+# small when there are thousands of buckets.
+BUCKET_KEY_COLUMNS = 4
 _SRC = "\x00SOURCE\x00"
 
 
@@ -63,7 +67,8 @@ def sql_literal(value, dtype: T.DataType) -> str:
 
 
 def _sort_key_sql(order: Sequence[str]) -> str:
-    fields = ", ".join(f"'c{i}', {expr}" for i, expr in enumerate(order))
+    """The bucketing key: a struct of the leading order expressions."""
+    fields = ", ".join(f"'c{i}', {expr}" for i, expr in enumerate(order[:BUCKET_KEY_COLUMNS]))
     return f"named_struct({fields})"
 
 
