@@ -77,7 +77,8 @@ def sample_bounds(df: DataFrame, order: Sequence[str], buckets: int) -> list[str
 
     Draws a bounded pseudo-random sample (the ``buckets * OVERSAMPLE`` rows
     with the smallest hash of their sort key), so the driver receives a
-    fixed number of rows whatever the table size.
+    fixed number of rows whatever the table size.  When the sample comes
+    back short the input has fewer rows than that and no boundary is needed.
     """
     if buckets <= 1:
         return []
@@ -85,7 +86,8 @@ def sample_bounds(df: DataFrame, order: Sequence[str], buckets: int) -> list[str
     key_type = keyed.schema["k"].dataType
     sample = keyed.orderBy(F.xxhash64("k")).limit(buckets * OVERSAMPLE)
     rows = [r["k"] for r in sample.orderBy("k").collect()]
-    if not rows:
+    if len(rows) < buckets * OVERSAMPLE:
+        # The sample holds every row: the input is small enough for one bucket.
         return []
     picks = []
     for i in range(1, buckets):

@@ -41,18 +41,15 @@ def lead_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str], val
         *[F.coalesce(F.expr(g).cast("string"), F.lit("")).alias(k) for g, k in zip(group, keys)],
         *[F.expr(g).isNull().alias(n) for g, n in zip(group, nulls)])
     part = ["_bucket", *keys, *nulls]
-    if buckets > 1:
-        sort = [*nulls, *keys, *order]
-        bounds = sample_bounds(staged, sort, buckets)
-        staged = staged.withColumn("_bucket", F.expr(
-            _bucket_case(_sort_key_sql(sort), bounds, 0, len(bounds))))
-    else:
-        staged = staged.withColumn("_bucket", F.lit(0))
+    sort = [*nulls, *keys, *order]
+    bounds = sample_bounds(staged, sort, buckets) if buckets > 1 else []
+    staged = staged.withColumn("_bucket", F.expr(
+        _bucket_case(_sort_key_sql(sort), bounds, 0, len(bounds))))
     w = Window.partitionBy(*part).orderBy(*[F.expr(o).asc_nulls_first() for o in order])
     ranked = staged.select("*", F.lead(F.expr(value)).over(w).alias("_next"),
                            F.lead(F.lit(True)).over(w).isNull().alias("_last"),
                            F.row_number().over(w).alias("_position"))
-    if buckets <= 1:
+    if not bounds:
         return ranked.select(*df.columns, F.col("_next").alias(name))
     heads = ranked.where(F.col("_position") == 1).select(
         (F.col("_bucket") - 1).alias("_head_bucket"),

@@ -15,7 +15,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from strata.config import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +27,8 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from strata.config import build_session
+
     session = build_session("local[4]", 8, app_name="strata-tests")
     session.sparkContext.setLogLevel("ERROR")
     yield session

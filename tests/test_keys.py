@@ -36,7 +36,7 @@ def expected_keys(spark, df):
         f"SELECT row_number() OVER (ORDER BY {order}) AS key, * FROM keys_input").collect())
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 7, 40])
+@pytest.mark.parametrize("buckets", [1, 2, 7, 40, 150])
 def test_matches_global_window(spark, table, buckets):
     got = sorted(tuple(r) for r in assign_surrogate_key(table, ORDER, "key", buckets).collect())
     assert got == expected_keys(spark, table)
