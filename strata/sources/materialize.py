@@ -1,15 +1,20 @@
 """Materialize intermediate results in the shared checkpoint folder.
 
-A reliable checkpoint writes the rows to the folder named by the session's
-``spark.checkpoint.dir`` and cuts the lineage, so later jobs read the stored
-rows instead of recomputing them, and a lost executor costs a re-read, not a
-recomputation.  The row count taken afterwards gives a proven size bound for
-broadcast decisions.
+Rows are written once as Parquet under the folder named by the session's
+``spark.checkpoint.dir`` and read back, which cuts the lineage: later jobs
+read the stored rows instead of recomputing them, a lost executor costs a
+re-read rather than a recomputation, scans of the stored rows prune columns,
+and Spark's planner sees the real file sizes.  The row count is observed on
+the write itself, giving a proven size bound for broadcast decisions without
+a second pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from strata.config import shared_dir
 
@@ -19,10 +24,12 @@ LOOKUP_ROW_BYTES = 64
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and return it with its row count."""
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    return stored, stored.count()
+    """Store ``df`` in the shared folder; return the stored rows and their count."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/strata-materialized/{uuid.uuid4().hex}"
+    obs = Observation(f"materialized_{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:
