@@ -28,15 +28,32 @@ EXTRACT_OPTIONS = {
 }
 
 
+CORRUPT_RECORD = "_corrupt_record"
+
+
 def read_extract(spark: SparkSession, path: str, ddl: str, mode: str = "FAILFAST") -> DataFrame:
     """Read one extract with its declared schema, header skipped.
 
     ``FAILFAST`` only validates the columns a query reads; loaders write
     every column, so any malformed row fails the load.  ``PERMISSIVE`` keeps
-    malformed rows with NULL fields.
+    going and adds ``_corrupt_record``: the raw text of each row that did
+    not parse (its fields are NULL), NULL for good rows.
     """
-    return (spark.read.schema(schema_of(ddl)).options(**EXTRACT_OPTIONS)
-                 .option("mode", mode).csv(path))
+    schema = schema_of(ddl)
+    reader = spark.read.options(**EXTRACT_OPTIONS).option("mode", mode)
+    if mode.upper() == "PERMISSIVE":
+        schema = schema.add(CORRUPT_RECORD, "string")
+        reader = reader.option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+    return reader.schema(schema).csv(path)
+
+
+def extract_rejects(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Rows of an extract that do not parse by the declared schema, with
+    every declared column (NULL where a field did not parse) and the raw
+    text.  All columns are kept: Spark refuses a scan that reads only the
+    raw-text column."""
+    rows = read_extract(spark, path, ddl, mode="PERMISSIVE")
+    return rows.where(F.col(CORRUPT_RECORD).isNotNull())
 
 
 def write_extract(df: DataFrame, path: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.sources.extracts import parse_sales_lines, read_extract, write_extract
+from strata.sources.extracts import extract_rejects, parse_sales_lines, read_extract, write_extract
 from strata.schemas import BRONZE_DDL
 
 # Made-up extract lines covering every kind of damage the source produces.
@@ -75,3 +75,12 @@ def test_bad_integer_fails_the_read(spark, scratch):
     (folder / "part.csv").write_text("id,cst_key\r\n1,AW1\r\nx2,AW2\r\n")
     with pytest.raises(Exception):
         read_extract(spark, str(folder), "cst_id bigint, cst_key string").collect()
+
+
+def test_permissive_read_returns_rejects(spark, scratch):
+    folder = scratch / "reject_extract"
+    folder.mkdir()
+    # Made-up extract rows: one good, one with a non-numeric id.
+    (folder / "part.csv").write_text("id,cst_key\n1,AW1\nx2,AW2\n")
+    rejects = extract_rejects(spark, str(folder), "cst_id bigint, cst_key string").collect()
+    assert [(r["cst_id"], r["_corrupt_record"]) for r in rejects] == [(None, "x2,AW2")]
