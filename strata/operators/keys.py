@@ -8,8 +8,8 @@ numbered inside their bucket in parallel:
 
     key = offset(bucket) + row_number() OVER (PARTITION BY bucket ORDER BY sort key)
 
-Boundaries are values sampled once from the data and then written into the
-plan as literals.  Any boundaries give the same keys -- only the balance of
+Boundaries are values sampled once from the data (a bounded Bernoulli
+sample) and then written into the plan as literals.  Any boundaries give the same keys -- only the balance of
 the buckets depends on them -- so the numbering is deterministic across
 re-evaluations, retries and separate jobs over the same rows.  The sort key
 is a struct of all ordering columns; struct comparison orders NULL fields
@@ -25,7 +25,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Sampled sort keys per bucket when choosing boundaries.
@@ -72,31 +71,33 @@ def _sort_key_sql(order: Sequence[str]) -> str:
     return f"named_struct({fields})"
 
 
-def sample_bounds(df: DataFrame, order: Sequence[str], buckets: int) -> list[str]:
+def sample_bounds(df: DataFrame, order: Sequence[str], buckets: int, seed: int = 17) -> list[str]:
     """Up to ``buckets - 1`` ascending sort-key boundaries, as SQL literals.
 
-    Draws a bounded pseudo-random sample (the ``buckets * OVERSAMPLE`` rows
-    with the smallest hash of their sort key), so the driver receives a
-    fixed number of rows whatever the table size.  When the sample comes
-    back short the input has fewer rows than that and no boundary is needed.
+    One counting pass, then a Bernoulli sample sized to about twice
+    ``buckets * OVERSAMPLE`` rows and capped at four times that, so the
+    driver receives a bounded number of sort keys whatever the table size,
+    and every task contributes in proportion to its rows.  Inputs with fewer
+    rows than the target need no boundary (one bucket).
     """
     if buckets <= 1:
         return []
     keyed = df.selectExpr(f"{_sort_key_sql(order)} AS k")
     key_type = keyed.schema["k"].dataType
-    sample = keyed.orderBy(F.xxhash64("k")).limit(buckets * OVERSAMPLE)
+    target = buckets * OVERSAMPLE
+    total = keyed.count()
+    if total < target:
+        return []
+    fraction = min(1.0, 2.0 * target / total)
+    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=seed).limit(4 * target)
     rows = [r["k"] for r in sample.orderBy("k").collect()]
-    if len(rows) < buckets * OVERSAMPLE:
-        # The sample holds every row: the input is small enough for one bucket.
+    if not rows:
         return []
     picks = []
     for i in range(1, buckets):
         value = rows[min(len(rows) - 1, (i * len(rows)) // buckets)]
         if not picks or picks[-1] != value:
             picks.append(value)
-    # The first sampled key would leave bucket 0 empty; drop it.
-    if picks and picks[0] == rows[0]:
-        picks = picks[1:]
     out = []
     for value in picks:
         parts = ", ".join(
