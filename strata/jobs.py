@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import checks, reports
 from strata.plans.gold import Gold
 from strata.plans.silver import Silver
+from strata.sources.extracts import extract_reject_summary as _reject_summary
 from strata.sources.extracts import read_sales_extract
 from strata.sources.tables import RawTables
 
@@ -282,6 +283,16 @@ def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_products_by_revenue(_gold(spark, source_dir))
 
 
+def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, quantity and lines per product line and subcategory."""
+    return reports.sales_by_product_line(_gold(spark, source_dir))
+
+
+def extract_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded and rejected raw sales extract lines per file."""
+    return _reject_summary(read_sales_extract(spark, source_dir))
+
+
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-order lines, amount, quantity, products, date and customers."""
     return reports.order_totals(_silver(spark, source_dir))

@@ -114,7 +114,7 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
                 "due_date", "sales_amount", "quantity", "price"]
 # Dimension attributes carried along for reports, so a report does not join
 # the dimensions a second time.
-DETAIL_PRODUCT_COLUMNS = ["product_number", "category"]
+DETAIL_PRODUCT_COLUMNS = ["product_number", "category", "subcategory", "product_line"]
 DETAIL_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "country"]
 
 
@@ -219,8 +219,9 @@ class Gold:
 
     @property
     def fact_detail(self) -> DataFrame:
-        """The fact with product number and category and customer id, number
-        and country of the matched dimension rows (NULL when unmatched)."""
+        """The fact with product number, category, subcategory and line and
+        customer id, number and country of the matched dimension rows (NULL
+        when unmatched)."""
         return self._fact(detail=True)
 
 

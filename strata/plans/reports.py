@@ -107,6 +107,15 @@ def sales_by_category(gold: Gold) -> DataFrame:
         F.when(grand != 0, F.col("total_sales").cast("double") / grand.cast("double")))
 
 
+def sales_by_product_line(gold: Gold) -> DataFrame:
+    """Revenue, quantity and lines per product line and subcategory of the
+    matched product (NULL: no product or no category)."""
+    return (gold.fact_detail.groupBy("product_line", "subcategory")
+                .agg(F.sum("sales_amount").alias("total_sales"),
+                     F.sum("quantity").alias("total_quantity"),
+                     F.count(F.lit(1)).alias("order_lines")))
+
+
 def top_products_by_revenue(gold: Gold, n: int = 10) -> DataFrame:
     """The ``n`` product numbers with the highest revenue, ranked 1..n.
 

@@ -4,8 +4,8 @@ These are independent restatements used to test the DataFrame jobs: run
 them in an embedded SQL engine over the same tables (registered under
 their own names) and compare results.  Surrogate keys use a plain global
 ``row_number()`` window here, which is what the bucketed numbering must
-reproduce.  ``_silver.sql`` and ``_gold.sql`` hold the shared layer
-definitions; every other file is one query over them.
+reproduce.  ``_silver.sql``, ``_gold.sql`` and ``_extract.sql`` hold the
+shared definitions; every other file is one query over them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,6 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Self-contained SQL of one query: the layer definitions, then the query."""
-    layers = "\n".join(line for line in (_text("_silver") + ",\n" + _text("_gold")).splitlines()
-                       if not line.startswith("--"))
+    shared = ",\n".join(_text(part) for part in ("_silver", "_gold", "_extract"))
+    layers = "\n".join(line for line in shared.splitlines() if not line.startswith("--"))
     return f"WITH {layers}\n{_text(name)}"

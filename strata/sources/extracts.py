@@ -119,3 +119,15 @@ def read_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     from strata.sources.tables import read_raw
 
     return parse_sales_lines(read_raw(spark, source_dir, "extract_lines"))
+
+
+def extract_reject_summary(parsed: DataFrame) -> DataFrame:
+    """Per extract file: data lines, loaded and rejected lines, and the
+    rejected share -- a load-monitoring rollup of ``parse_sales_lines``."""
+    rejected = F.col("status") == "rejected"
+    return (parsed.groupBy("file_name")
+                  .agg(F.count(F.lit(1)).alias("lines"),
+                       F.count_if(~rejected).alias("loaded_lines"),
+                       F.count_if(rejected).alias("rejected_lines"))
+                  .withColumn("rejected_share",
+                              F.col("rejected_lines").cast("double") / F.col("lines").cast("double")))
