@@ -18,7 +18,8 @@ CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 JOBS = ["silver_customers", "silver_products", "silver_sales", "dim_customers", "dim_products",
         "fact_sales", "quality_checks_silver", "quality_summary", "product_version_breaks",
         "customer_report", "product_performance", "sales_by_category", "fact_fanout_audit",
-        "sales_at_product_version", "read_sales_extract", "order_totals"]
+        "sales_at_product_version", "read_sales_extract", "order_totals", "sales_by_product_line",
+        "extract_reject_summary"]
 
 
 def plan_text(df, mode: str = "simple") -> str:
