@@ -15,10 +15,9 @@ from strata.plans import checks, reports
 from strata.plans.gold import Gold
 from strata.plans.silver import Silver
 from strata.sources.extracts import extract_reject_summary as _reject_summary
-from strata.sources.extracts import read_sales_extract
+from strata.sources.extracts import read_sales_extract as _parse_extract
 from strata.sources.tables import RawTables
 
-__all__ = ["read_sales_extract"]
 
 
 def _silver(spark: SparkSession, source_dir: str) -> Silver:
@@ -29,6 +28,14 @@ def _gold(spark: SparkSession, source_dir: str) -> Gold:
     return Gold(Silver(spark, source_dir))
 
 
+# --- extracts ---------------------------------------------------------------
+
+def read_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales extract lines parsed into typed rows; failing lines are kept
+    with a reason and NULL fields."""
+    return _parse_extract(spark, source_dir)
+
+
 # --- silver -----------------------------------------------------------------
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,7 +297,7 @@ def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded and rejected raw sales extract lines per file."""
-    return _reject_summary(read_sales_extract(spark, source_dir))
+    return _reject_summary(_parse_extract(spark, source_dir))
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
