@@ -73,3 +73,22 @@ def test_customer_dedup_limits_before_the_shuffle(spark, source):
 def test_small_dimensions_are_broadcast_into_the_fact(spark, source):
     text = plan_text(jobs.fact_sales(spark, source))
     assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
+
+
+def test_fact_falls_back_to_sort_merge_joins(spark, source):
+    """With broadcasting switched off the dimensions are sort-merge joined,
+    and the fact is the same."""
+    from strata.plans.gold import Gold
+
+    expected = sorted(map(tuple, jobs.fact_sales(spark, source).collect()), key=repr)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        gold = Gold.from_source(spark, source)
+        assert gold.broadcast_rows == 0
+        fact = gold.fact_sales
+        text = plan_text(fact)
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+        assert sorted(map(tuple, fact.collect()), key=repr) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
