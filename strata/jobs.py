@@ -295,6 +295,11 @@ def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_product_line(_gold(spark, source_dir))
 
 
+def customer_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, customers and lines per ten-year customer age band."""
+    return reports.customer_age_bands(_gold(spark, source_dir))
+
+
 def extract_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded and rejected raw sales extract lines per file."""
     return _reject_summary(_parse_extract(spark, source_dir))

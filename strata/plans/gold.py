@@ -115,7 +115,7 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
 # Dimension attributes carried along for reports, so a report does not join
 # the dimensions a second time.
 DETAIL_PRODUCT_COLUMNS = ["product_number", "category", "subcategory", "product_line"]
-DETAIL_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "country"]
+DETAIL_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "country", "birthdate"]
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
@@ -220,8 +220,8 @@ class Gold:
     @property
     def fact_detail(self) -> DataFrame:
         """The fact with product number, category, subcategory and line and
-        customer id, number and country of the matched dimension rows (NULL
-        when unmatched)."""
+        customer id, number, country and birth date of the matched dimension
+        rows (NULL when unmatched)."""
         return self._fact(detail=True)
 
 

@@ -10,9 +10,12 @@ over the already aggregated table (one row per month or category).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.config import AS_OF
 from strata.functions import ci
 from strata.plans.gold import Gold
 from strata.plans.silver import Silver
@@ -116,6 +119,26 @@ def sales_by_product_line(gold: Gold) -> DataFrame:
                      F.count(F.lit(1)).alias("order_lines")))
 
 
+def age_in_years(birthdate: str, as_of: _dt.datetime = AS_OF):
+    """Whole years from ``birthdate`` to the run clock's date."""
+    b, today = F.col(birthdate), as_of.date()
+    before_birthday = (F.month(b) > today.month) | (
+        (F.month(b) == today.month) & (F.dayofmonth(b) > today.day))
+    return F.lit(today.year) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
+
+
+def customer_age_bands(gold: Gold) -> DataFrame:
+    """Revenue, customers and lines per ten-year age band of the matched
+    customer at the run clock ('30-39'); no customer or no birth date: NULL."""
+    age = age_in_years("birthdate", gold.silver.as_of)
+    low = (F.floor(age / 10) * 10).cast("int")
+    band = F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string"))
+    return (gold.fact_detail.groupBy(band.alias("age_band"))
+                .agg(F.countDistinct("customer_key").alias("customers"),
+                     F.sum("sales_amount").alias("total_sales"),
+                     F.count(F.lit(1)).alias("order_lines")))
+
+
 def top_products_by_revenue(gold: Gold, n: int = 10) -> DataFrame:
     """The ``n`` product numbers with the highest revenue, ranked 1..n.
 
