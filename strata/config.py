@@ -40,19 +40,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
-    Read from the session's ``spark.checkpoint.dir``.  Only when the session
-    names none (a local test session) is a fresh temporary folder created
-    and used as the checkpoint folder.
+    Read from the session's ``spark.checkpoint.dir``, else the checkpoint
+    folder set on the context, else a folder under the warehouse.  A warehouse
+    on one machine's disk is accepted only when Spark itself runs on that one
+    machine: on a cluster each executor would write to its own disk.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        import tempfile
-
-        path = tempfile.mkdtemp(prefix="strata-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shared"
+        on_one_machine = path.startswith(("file:", "/"))
+        if on_one_machine and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -22,11 +22,40 @@ from strata.config import shared_dir
 # when turning the broadcast byte threshold into a row limit.
 LOOKUP_ROW_BYTES = 64
 
+# Folders written by this process, for ``release_stored``.
+_stored: list[str] = []
+
+
+def _new_folder(spark: SparkSession) -> str:
+    path = f"{shared_dir(spark)}/strata-materialized/{uuid.uuid4().hex}"
+    _stored.append(path)
+    return path
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and return the stored rows."""
+    spark = df.sparkSession
+    path = _new_folder(spark)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_stored(spark: SparkSession) -> int:
+    """Delete the folders this process stored; return how many.
+
+    Call it when every result that reads them has been written or collected.
+    """
+    count = 0
+    while _stored:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stored.pop())
+        count += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return count
+
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Store ``df`` in the shared folder; return the stored rows and their count."""
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/strata-materialized/{uuid.uuid4().hex}"
+    path = _new_folder(spark)
     obs = Observation(f"materialized_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])

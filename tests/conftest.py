@@ -29,7 +29,9 @@ def data_dir() -> Path:
 def spark():
     from strata.config import build_session
 
-    session = build_session("local[4]", 8, app_name="strata-tests")
+    session = build_session("local[4]", 8, app_name="strata-tests", extra={
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="strata-shared-"),
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="strata-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
