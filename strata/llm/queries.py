@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import mixing, packing, personal_data, simhash, toxicity
+from strata.llm import fertility, language_model, mixing, packing, passages, personal_data, range_join, simhash, toxicity, trie_counts
 from strata.llm.vocabulary import WORD_BPE_FILE
 
 SEQUENCE_TOKENS = 2048
@@ -70,3 +70,30 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in training sequences."""
     return packing.pack_documents(table(spark, source_dir, "documents"), vocabulary(WORD_BPE_FILE), SEQUENCE_TOKENS)
+
+
+def vocabulary_fertility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality rules on every document's words and tokens."""
+    return fertility.fertility_rules(table(spark, source_dir, "documents"), vocabulary("piece_bpe_32k.model"),
+                                     vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return range_join.cosine_near_duplicates(table(spark, source_dir, "embeddings"))
+
+
+def unigram_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unigram token count of every document."""
+    return trie_counts.unigram_token_counts(table(spark, source_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def trusted_text_perplexity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the texts labelled good."""
+    trusted = table(spark, source_dir, "labels").where(F.col("quality") == 1)
+    return language_model.language_model_scores(table(spark, source_dir, "documents"), trusted)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of fifty or more words that documents share."""
+    return passages.repeated_passages(table(spark, source_dir, "documents"))
