@@ -14,7 +14,6 @@ its own vote.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -28,16 +27,24 @@ from strata.sources.materialize import store
 
 # Labelled rows of each class the model is fitted on at most: those with the
 # smallest hashes.  The index is sent to every executor, so this bounds it.
-EXAMPLES_PER_CLASS = 10_000
+EXAMPLES_PER_CLASS = 5_000
 # Terms kept at most, and the least log-likelihood ratio of a term: about one
 # chance in a million for a term that doesn't depend on the label.
-MOST_TERMS = 4_000
+MOST_TERMS = 1_000
 LEAST_RATIO = 24.0
 PREFIX_LENGTHS = (3, 4, 5, 6)
 NEIGHBOURS = 15
 BLOCK = 64
-CACHED_WORDS = 400_000
-_word = re.compile(r"\w+")
+CACHED_WORDS = 200_000
+PUNCTUATION = ".,;:!?\"'()[]*"
+
+
+def words_of(text: str | None) -> list[str]:
+    """Lower-cased words without punctuation around them."""
+    text = (text or "").lower()
+    for mark in PUNCTUATION:
+        text = text.replace(mark, " ")
+    return text.split()
 
 
 def word_terms(word: str) -> list[str]:
@@ -50,22 +57,25 @@ class TermVectors:
     """Turns texts into unit TF-IDF vectors over chosen terms; term 0 stands for all other words."""
 
     idf: dict[str, tuple[int, float]]
-    known: dict[str, tuple] = field(default_factory=dict)
+    # How words with any of the terms begin; all others are passed over.
+    heads: set[str] = field(init=False)
+    known: dict[str, list] = field(default_factory=dict)
+
+    def __post_init__(self):
+        self.heads = {t.removeprefix("=")[:PREFIX_LENGTHS[0]] for t in self.idf}
 
     def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        counts, others = Counter(), 1
-        known = self.known
-        for word, n in Counter(_word.findall((text or "").lower())).items():
-            terms = known.get(word)
+        words, counts, first = words_of(text), Counter(), PREFIX_LENGTHS[0]
+        others = 1 + len(words)
+        for word in [w for w in words if w[:first] in self.heads]:
+            terms = self.known.get(word)
             if terms is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                terms = known[word] = tuple(self.idf[t] for t in word_terms(word) if t in self.idf)
+                if len(self.known) >= CACHED_WORDS:
+                    self.known.clear()
+                terms = self.known[word] = [self.idf[t] for t in word_terms(word) if t in self.idf]
             if terms:
-                for term in terms:
-                    counts[term] += n
-            else:
-                others += n
+                counts.update(terms)
+                others -= 1
         at = np.array([0, *(t for t, _ in counts)], np.int64)
         weight = np.array([1 + math.log(others), *((1 + math.log(n)) * w for (_, w), n in counts.items())])
         return at, weight / math.sqrt(float(weight @ weight))
@@ -96,7 +106,7 @@ class ExampleIndex:
         for i, j in enumerate(order):
             self.rows[examples[j][0], i] = examples[j][1]
         self.block_max = self.rows.reshape(terms, blocks, BLOCK).max(2)
-        raw = np.array([self.vote(*examples[j], skip=i) for i, j in enumerate(order)])
+        raw = np.array([self.vote(*self.nearest(*examples[j], skip=i)) for i, j in enumerate(order)])
         self.raw, self.calibrated = isotonic(raw, self.labels.astype(float), self.weights)
         return self
 
@@ -122,8 +132,8 @@ class ExampleIndex:
         best = np.lexsort((places, -cosine))[:NEIGHBOURS]
         return places[best], cosine[best]
 
-    def vote(self, at: np.ndarray, weight: np.ndarray, skip: int = -1) -> float:
-        places, cosine = self.nearest(at, weight, skip)
+    def vote(self, places: np.ndarray, cosine: np.ndarray) -> float:
+        """The toxic share of the votes of examples, by nearness; one vote goes to the average."""
         near = self.weights[places] / (0.01 + np.maximum(0.0, 1.0 - cosine))
         return float((near @ self.labels[places] + self.prior) / (near.sum() + 1.0))
 
@@ -152,7 +162,7 @@ def _term_counts(examples: DataFrame) -> DataFrame:
         for batch in batches:
             counts = (Counter(), Counter())
             for text, toxic in zip(batch.column("text"), batch.column("toxic")):
-                counts[toxic.as_py()].update({t for w in set(_word.findall((text.as_py() or "").lower()))
+                counts[toxic.as_py()].update({t for w in set(words_of(text.as_py()))
                                               for t in word_terms(w)})
             for toxic, found in enumerate(counts):
                 yield pa.RecordBatch.from_pydict({"term": pa.array(found.keys(), pa.string()),
@@ -241,7 +251,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled: DataFrame | No
                 key = at.tobytes() + weight.tobytes() if len(at) == 1 else None
                 if key not in seen or key is None:
                     near, cosine = index.nearest(at, weight)
-                    seen[key] = (index.vote(at, weight),
+                    seen[key] = (index.vote(near, cosine),
                                  [{"doc_id": int(index.ids[p]), "toxic": int(index.labels[p]), "cosine": float(c)}
                                   for p, c in zip(near[:3], cosine)])
                 scores[i], proof = seen[key]
