@@ -116,10 +116,10 @@ class ExampleIndex:
         bound = weight @ self.block_max[at]
         order = np.argsort(-bound, kind="stable")
         found, cosines, least = [], [], -1.0
-        for start in range(0, len(order), 4):
-            some = order[start:start + 4]
-            if bound[some[0]] <= least:
-                break
+        start, step = 0, 4
+        while start < len(order) and bound[order[start]] > least:
+            some = order[start:start + step]
+            start, step = start + step, 2 * step
             places = (some[:, None] * BLOCK + np.arange(BLOCK)).ravel()
             places = places[(places < len(self.ids)) & (places != skip)]
             found.append(places)
