@@ -29,10 +29,6 @@ from pyspark.sql import types as T
 
 # Sampled sort keys per bucket when choosing boundaries.
 OVERSAMPLE = 16
-# Leading sort columns compared against bucket boundaries.  Any prefix of the
-# order keeps buckets in order; a short one keeps the boundary expressions
-# small when there are thousands of buckets.
-BUCKET_KEY_COLUMNS = 4
 _SRC = "\x00SOURCE\x00"
 
 
@@ -66,8 +62,8 @@ def sql_literal(value, dtype: T.DataType) -> str:
 
 
 def _sort_key_sql(order: Sequence[str]) -> str:
-    """The bucketing key: a struct of the leading order expressions."""
-    fields = ", ".join(f"'c{i}', {expr}" for i, expr in enumerate(order[:BUCKET_KEY_COLUMNS]))
+    """The bucketing key: a struct of all order expressions."""
+    fields = ", ".join(f"'c{i}', {expr}" for i, expr in enumerate(order))
     return f"named_struct({fields})"
 
 
@@ -75,10 +71,9 @@ def sample_bounds(df: DataFrame, order: Sequence[str], buckets: int, seed: int =
     """Up to ``buckets - 1`` ascending sort-key boundaries, as SQL literals.
 
     One counting pass, then a Bernoulli sample sized to about twice
-    ``buckets * OVERSAMPLE`` rows and capped at four times that, so the
-    driver receives a bounded number of sort keys whatever the table size,
-    and every task contributes in proportion to its rows.  Inputs with fewer
-    rows than the target need no boundary (one bucket).
+    ``buckets * OVERSAMPLE`` rows, so the driver receives about that many sort
+    keys whatever the table size, and every task contributes in proportion to
+    its rows.  Smaller inputs are sampled whole.
     """
     if buckets <= 1:
         return []
@@ -86,10 +81,8 @@ def sample_bounds(df: DataFrame, order: Sequence[str], buckets: int, seed: int =
     key_type = keyed.schema["k"].dataType
     target = buckets * OVERSAMPLE
     total = keyed.count()
-    if total < target:
-        return []
-    fraction = min(1.0, 2.0 * target / total)
-    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=seed).limit(4 * target)
+    fraction = min(1.0, 2.0 * target / max(1, total))
+    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=seed)
     rows = [r["k"] for r in sample.orderBy("k").collect()]
     if not rows:
         return []

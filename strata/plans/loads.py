@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,7 +40,7 @@ def _load_table(wh: Warehouse, run_id: str, layer: str, name: str, ddl: str,
         rows = int(obs.get["rows"])
     except Exception as exc:
         audit.append((run_id, layer, name, None, "failed", started, utc_now(),
-                      f"{type(exc).__name__}: {exc}"[:4000]))
+                      f"{type(exc).__name__}: {exc}"))
         raise
     audit.append((run_id, layer, name, rows, "success", started, utc_now(), None))
     return rows
@@ -50,21 +50,23 @@ def _load_tables(wh: Warehouse, run_id: str, layer: str,
                  steps: dict[str, tuple[str, Callable[[], DataFrame]]]) -> dict[str, int]:
     """Load independent tables as concurrent Spark jobs.
 
-    Every step runs even if another fails; the audit rows of all steps are
-    appended in one write (concurrent writers never share a table folder),
-    then any failure is raised.
+    Every step runs even if another fails.  A step's audit row is appended as
+    soon as it ends, by this thread alone (concurrent writers never share a
+    table folder); any failure is raised after the last step.
     """
     audit: list[tuple] = []
     counts, failures = {}, []
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-        futures = {name: pool.submit(_load_table, wh, run_id, layer, name, ddl, build, audit)
+        futures = {pool.submit(_load_table, wh, run_id, layer, name, ddl, build, audit): name
                    for name, (ddl, build) in steps.items()}
-        for name, future in futures.items():
+        for future in as_completed(futures):
             try:
-                counts[name] = future.result()
+                counts[futures[future]] = future.result()
             except Exception as exc:
-                failures.append(f"{name}: {type(exc).__name__}")
-    wh.append_audit(audit)
+                failures.append(f"{futures[future]}: {type(exc).__name__}")
+            ended = [audit.pop() for _ in range(len(audit))]
+            if ended:
+                wh.append_audit(ended)
     if failures:
         raise LoadFailed(f"{layer} load failed for " + ", ".join(failures))
     return {name: counts[name] for name in steps}

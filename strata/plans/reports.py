@@ -76,7 +76,7 @@ def product_performance(gold: Gold) -> DataFrame:
     joined = gold.fact_detail.where(F.col("product_key").isNotNull())
     per_product = (joined.groupBy(ci(F.col("product_number")).alias("_group"))
                          .agg(F.countDistinct("order_number").alias("orders"),
-                              F.countDistinct("customer_key").alias("customers"),
+                              F.countDistinct("customer_id").alias("customers"),
                               F.sum("sales_amount").alias("total_sales"),
                               F.sum("quantity").alias("total_quantity"),
                               F.avg("price").alias("avg_price"),
@@ -91,7 +91,7 @@ def sales_by_country(gold: Gold) -> DataFrame:
     """Revenue, customers and lines per customer country (NULL: unknown)."""
     per_country = (gold.fact_detail.groupBy(ci(F.col("country")).alias("_group"))
                        .agg(F.sum("sales_amount").alias("total_sales"),
-                            F.countDistinct("customer_key").alias("customers"),
+                            F.countDistinct("customer_id").alias("customers"),
                             F.count(F.lit(1)).alias("order_lines")))
     return _spelled(per_country, gold.spelling("customers", "country"), "country",
                     ["country", "total_sales", "customers", "order_lines"])
@@ -134,7 +134,7 @@ def customer_age_bands(gold: Gold) -> DataFrame:
     low = (F.floor(age / 10) * 10).cast("int")
     band = F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string"))
     return (gold.fact_detail.groupBy(band.alias("age_band"))
-                .agg(F.countDistinct("customer_key").alias("customers"),
+                .agg(F.countDistinct("customer_id").alias("customers"),
                      F.sum("sales_amount").alias("total_sales"),
                      F.count(F.lit(1)).alias("order_lines")))
 
