@@ -30,7 +30,7 @@ from strata.sources.materialize import store
 EXAMPLES_PER_CLASS = 5_000
 # Terms kept at most, and the least log-likelihood ratio of a term: about one
 # chance in a million for a term that doesn't depend on the label.
-MOST_TERMS = 1_000
+MOST_TERMS = 300
 LEAST_RATIO = 24.0
 PREFIX_LENGTHS = (3, 4, 5, 6)
 NEIGHBOURS = 15
