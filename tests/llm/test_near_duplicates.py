@@ -9,7 +9,7 @@ import xxhash
 
 from strata.llm.components import connected_components
 from strata.llm.groups import merge_labels
-from strata.llm.passages import repeated_passages
+from strata.llm.passages import repeated_passages, tree_nodes, window_bounds
 from strata.llm.range_join import cosine_near_duplicates
 from strata.llm.simhash import drop_near_duplicates, simhash_near_duplicates
 
@@ -102,6 +102,25 @@ def test_vectors_of_an_empty_table(spark):
     assert cosine_near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_compact_windows_reach_to_the_nearest_smaller_hashes():
+    draw = np.random.default_rng(1)
+    for size, values, least in [(5, 3, 5), (9, 3, 3), (60, 4, 5), (200, 10**6, 5)]:
+        hashes = draw.integers(1, values + 1, size).astype(np.uint64)
+        expected = set()
+        for centre in range(size):
+            left = right = centre
+            while left > 0 and hashes[left - 1] >= hashes[centre]:
+                left -= 1
+            while right < size - 1 and hashes[right + 1] >= hashes[centre]:
+                right += 1
+            inner = 0 < centre < size - 1 and hashes[centre - 1] == hashes[centre] == hashes[centre + 1]
+            if right - left + 1 >= least and not inner:
+                expected.add((max(left, centre - least + 1), centre, min(right, centre + least - 1)))
+        nodes = tree_nodes(hashes, least)
+        left, right = window_bounds(hashes, nodes, least)
+        assert set(zip(left.tolist(), nodes.tolist(), right.tolist())) == expected
+
+
 def test_passages_shared_by_texts_are_found(spark):
     draw = random.Random(9)
 
