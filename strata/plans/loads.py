@@ -9,6 +9,7 @@ after a stop or a failure leaves the same contents.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import reduce
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.config import AS_OF, new_run_id
 from strata.plans import gold as G
 from strata.plans.silver import CLEANSERS
-from strata.schemas import BRONZE_DDL, GOLD_DDL, SILVER_DDL, SOURCE_FILES, TABLES
+from strata.schemas import BRONZE_DDL, GOLD_DDL, SILVER_DDL, SOURCE_FILES, TABLES, schema_of
 from strata.sources.extracts import read_extract
 from strata.sources.warehouse import Warehouse, utc_now
 
@@ -29,14 +30,17 @@ class LoadFailed(RuntimeError):
 
 
 def _load_table(wh: Warehouse, run_id: str, layer: str, name: str, ddl: str,
-                build: Callable[[], DataFrame], audit: list[tuple]) -> int:
-    """Replace one table and record its audit row in ``audit``."""
+                build: Callable[[], DataFrame], audit: list[tuple], folder: str | None) -> int:
+    """Replace one table, or write its rows below ``folder``; record its audit row in ``audit``."""
     started = utc_now()
     try:
         obs = Observation(f"rows_{layer}_{name}_{run_id}")
         df = build().observe(obs, F.count(F.lit(1)).alias("rows"))
-        wh.define_table(layer, name, ddl)
-        wh.full_refresh(df, layer, name)
+        if folder:
+            df.select(*[F.col(c.name).cast(c.dataType) for c in schema_of(ddl)]).write.parquet(f"{folder}/{name}")
+        else:
+            wh.define_table(layer, name, ddl)
+            wh.full_refresh(df, layer, name)
         rows = int(obs.get["rows"])
     except Exception as exc:
         audit.append((run_id, layer, name, None, "failed", started, utc_now(),
@@ -47,7 +51,8 @@ def _load_table(wh: Warehouse, run_id: str, layer: str, name: str, ddl: str,
 
 
 def _load_tables(wh: Warehouse, run_id: str, layer: str,
-                 steps: dict[str, tuple[str, Callable[[], DataFrame]]]) -> dict[str, int]:
+                 steps: dict[str, tuple[str, Callable[[], DataFrame]]],
+                 folder: str | None = None) -> dict[str, int]:
     """Load independent tables as concurrent Spark jobs.
 
     Every step runs even if another fails.  A step's audit row is appended as
@@ -57,7 +62,7 @@ def _load_tables(wh: Warehouse, run_id: str, layer: str,
     audit: list[tuple] = []
     counts, failures = {}, []
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-        futures = {pool.submit(_load_table, wh, run_id, layer, name, ddl, build, audit): name
+        futures = {pool.submit(_load_table, wh, run_id, layer, name, ddl, build, audit, folder): name
                    for name, (ddl, build) in steps.items()}
         for future in as_completed(futures):
             try:
@@ -79,19 +84,19 @@ def _summary(spark: SparkSession, layer: str, counts: dict[str, int], count_name
 
 
 def load_bronze(spark: SparkSession, extract_dir: str, wh: Warehouse,
-                run_id: str | None = None) -> DataFrame:
+                run_id: str | None = None, quoted: bool = False) -> DataFrame:
     """Full refresh of the six bronze tables from the CSV extracts.
 
     Each extract is read with its declared schema and fails on an
     unparsable row.  The six loads run as concurrent jobs; a failing table
     is audited, the others still load, and the job raises afterwards.
-    Returns (layer, table_name, rows_loaded, status) per table.
+    ``quoted`` extracts keep empty text apart from NULL.  Returns (layer, table_name, rows_loaded, status) per table.
     """
     run_id = run_id or new_run_id()
     wh.create_layers()
     root = extract_dir.rstrip("/")
     steps = {name: (BRONZE_DDL[name],
-                    lambda n=name: read_extract(spark, f"{root}/{SOURCE_FILES[n]}", BRONZE_DDL[n]))
+                    lambda n=name: read_extract(spark, f"{root}/{SOURCE_FILES[n]}", BRONZE_DDL[n], quoted=quoted))
              for name in TABLES}
     counts = _load_tables(wh, run_id, "bronze", steps)
     return _summary(spark, "bronze", counts, "rows_loaded")
@@ -139,31 +144,36 @@ def publish_gold_views(spark: SparkSession, wh: Warehouse, buckets: int = 8) ->
 def materialize_gold(spark: SparkSession, wh: Warehouse, run_id: str | None = None) -> DataFrame:
     """Write both dimensions and the fact as tables in one run.
 
-    The dimensions are written first and the fact is built from the
-    *written* dimension tables, so every fact key refers to a stored
-    dimension row.  Returns (table_name, row_count) per table.
+    All three are written to a new folder, the fact from the written
+    dimensions, and the tables are pointed there only after all succeeded: a
+    failed run leaves the earlier three in place, which agree with each other.
+    Folders of earlier runs are kept.  Returns (table_name, row_count) per table.
     """
     run_id = run_id or new_run_id()
     wh.create_layers()
     silver = {name: wh.read("silver", name) for name in TABLES}
-    counts = {}
-    for name in ("dim_customers", "dim_products", "fact_sales"):
-        wh.drop_view("gold", name)
+    folder = wh.location("gold", f"runs/{uuid.uuid4().hex}")
+
+    def written(name: str) -> DataFrame:
+        return spark.read.schema(schema_of(GOLD_DDL[name])).parquet(f"{folder}/{name}")
+
     counts = _load_tables(wh, run_id, "gold", {
         "dim_customers": (GOLD_DDL["dim_customers"], lambda: G.build_dim_customers(
             silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])),
         "dim_products": (GOLD_DDL["dim_products"], lambda: G.build_dim_products(
             silver["crm_prd_info"], silver["erp_px_cat_g1v2"])),
-    })
+    }, folder)
     counts.update(_load_tables(wh, run_id, "gold", {
         "fact_sales": (GOLD_DDL["fact_sales"], lambda: G.build_fact_sales(
-            silver["crm_sales_details"], wh.read("gold", "dim_products"),
-            wh.read("gold", "dim_customers")))}))
+            silver["crm_sales_details"], written("dim_products"), written("dim_customers")))}, folder))
+    for name in counts:
+        wh.drop_view("gold", name)
+        wh.define_table("gold", name, GOLD_DDL[name], f"{folder}/{name}")
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
-                      as_of: _dt.datetime = AS_OF) -> DataFrame:
+                      as_of: _dt.datetime = AS_OF, quoted: bool = False) -> DataFrame:
     """End-to-end run: layers, bronze, silver and gold views, one clock.
 
     Every step replaces what it writes, so after a stop anywhere the run is
@@ -173,7 +183,7 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
     """
     run_id = new_run_id()
     wh.create_layers()
-    load_bronze(spark, extract_dir, wh, run_id)
+    load_bronze(spark, extract_dir, wh, run_id, quoted)
     load_silver(spark, wh, as_of, run_id)
     publish_gold_views(spark, wh)
     objects = [(layer, name) for layer in ("bronze", "silver") for name in TABLES]
@@ -185,10 +195,10 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
 
 
 def load_audit_log(spark: SparkSession, extract_dir: str, wh: Warehouse,
-                   as_of: _dt.datetime = AS_OF) -> DataFrame:
+                   as_of: _dt.datetime = AS_OF, quoted: bool = False) -> DataFrame:
     """Run the bronze and silver loads under one run id and return the audit
     log, which keeps the rows of every earlier run."""
     run_id = new_run_id()
-    load_bronze(spark, extract_dir, wh, run_id)
+    load_bronze(spark, extract_dir, wh, run_id, quoted)
     load_silver(spark, wh, as_of, run_id)
     return wh.audit_log()

@@ -27,11 +27,14 @@ EXTRACT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Extracts with quoted text: empty text is "" and NULL is \N.
+QUOTED_OPTIONS = EXTRACT_OPTIONS | {"quote": '"', "escape": '"', "nullValue": r"\N"}
 
 CORRUPT_RECORD = "_corrupt_record"
 
 
-def read_extract(spark: SparkSession, path: str, ddl: str, mode: str = "FAILFAST") -> DataFrame:
+def read_extract(spark: SparkSession, path: str, ddl: str, mode: str = "FAILFAST",
+                 quoted: bool = False) -> DataFrame:
     """Read one extract with its declared schema, header skipped.
 
     ``FAILFAST`` only validates the columns a query reads; loaders write
@@ -40,7 +43,7 @@ def read_extract(spark: SparkSession, path: str, ddl: str, mode: str = "FAILFAST
     not parse (its fields are NULL), NULL for good rows.
     """
     schema = schema_of(ddl)
-    reader = spark.read.options(**EXTRACT_OPTIONS).option("mode", mode)
+    reader = spark.read.options(**(QUOTED_OPTIONS if quoted else EXTRACT_OPTIONS)).option("mode", mode)
     if mode.upper() == "PERMISSIVE":
         schema = schema.add(CORRUPT_RECORD, "string")
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT_RECORD)
@@ -56,9 +59,10 @@ def extract_rejects(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return rows.where(F.col(CORRUPT_RECORD).isNotNull())
 
 
-def write_extract(df: DataFrame, path: str) -> None:
-    """Write a table as an extract in the source dialect (one file per task)."""
-    df.write.mode("overwrite").options(**EXTRACT_OPTIONS).csv(path)
+def write_extract(df: DataFrame, path: str, quoted: bool = False) -> None:
+    """Write a table as an extract in the source dialect, or with quoted text (one file per task)."""
+    options = QUOTED_OPTIONS | {"emptyValue": '""'} if quoted else EXTRACT_OPTIONS
+    df.write.mode("overwrite").options(**options).csv(path)
 
 
 # Raw sales lines: field layout, integer widths and text width limit.

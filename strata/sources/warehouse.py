@@ -50,11 +50,11 @@ class Warehouse:
     def audit_table(self) -> str:
         return self.table("audit", "load_log")
 
-    def define_table(self, layer: str, name: str, ddl: str) -> None:
-        """Drop and recreate a typed table at its fixed location."""
+    def define_table(self, layer: str, name: str, ddl: str, location: str | None = None) -> None:
+        """Drop and recreate a typed table at its fixed location, or over the files at ``location``."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table(layer, name)}")
         self.spark.sql(f"CREATE TABLE {self.table(layer, name)} ({ddl}) USING parquet "
-                       f"LOCATION '{self.location(layer, name)}'")
+                       f"LOCATION '{location or self.location(layer, name)}'")
 
     def full_refresh(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace a table's rows with ``df``'s, bound by column name.

@@ -111,6 +111,31 @@ def test_gold_views_read_live_silver(spark, scratch, extracts, source):
     loads.publish_gold_views(spark, wh)
 
 
+def test_quoted_extracts_keep_empty_text(spark, scratch):
+    rows = TABLE_ROWS | {"erp_cust_az12": [("AW1", None, ""), ("AW2", None, None), (' a, "b" ', d("1990-01-01"), "F")]}
+    source = write_raw(spark, scratch / "quoted_source", rows)
+    for name in TABLES:
+        write_extract(read_raw(spark, source, name), str(scratch / "quoted" / SOURCE_FILES[name]), quoted=True)
+    wh = fresh_warehouse(spark, scratch)
+    loads.load_bronze(spark, str(scratch / "quoted"), wh, quoted=True)
+    for name in TABLES:
+        assert as_rows(wh.read("bronze", name)) == as_rows(read_raw(spark, source, name))
+
+
+def test_failed_gold_run_keeps_the_earlier_tables(spark, scratch, extracts, monkeypatch):
+    wh = fresh_warehouse(spark, scratch)
+    loads.load_bronze(spark, extracts, wh)
+    loads.load_silver(spark, wh)
+    loads.materialize_gold(spark, wh)
+    names = ("dim_customers", "dim_products", "fact_sales")
+    before = {name: as_rows(wh.read("gold", name)) for name in names}
+    spark.sql(f"INSERT INTO {wh.table('silver', 'erp_px_cat_g1v2')} SELECT * FROM {wh.table('silver', 'erp_px_cat_g1v2')}")
+    monkeypatch.setattr(loads.G, "build_fact_sales", lambda *_: 1 / 0)
+    with pytest.raises(loads.LoadFailed):
+        loads.materialize_gold(spark, wh)
+    assert {name: as_rows(wh.read("gold", name)) for name in names} == before
+
+
 def test_materialized_gold_keys_agree(spark, scratch, extracts):
     wh = fresh_warehouse(spark, scratch)
     loads.load_bronze(spark, extracts, wh)
