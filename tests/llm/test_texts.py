@@ -131,6 +131,17 @@ def test_language_model_prefers_text_like_the_trusted(spark):
     assert not rows[40]["kept"] and rows[40]["perplexity"] > 3 * rows[0]["perplexity"] and rows[41]["perplexity"] is None
 
 
+def test_language_model_heeds_word_order(spark):
+    lines = ["the river runs over old stones", "past the trees a path leads home", "we walked along it until the evening",
+             "then rain came down on the hills", "nobody had brought a coat that day"]
+    good = [" ".join(random.Random(i).choices(lines, k=12)) for i in range(40)]
+    words = good[35].split()
+    random.Random(1).shuffle(words)
+    docs = table(spark, [*good, " ".join(words), "river " * 80])
+    rows = {r["doc_id"]: r for r in language_model_scores(docs, docs.where("doc_id < 30")).collect()}
+    assert all(rows[i]["kept"] for i in range(30, 40)) and not rows[40]["kept"] and not rows[41]["kept"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The insulting words are made up for the test.
     texts = [prose(i, 60) + (" you blorf and grumpf you zwick" * 2 if i % 4 == 0 else "") for i in range(400)] + ODD
