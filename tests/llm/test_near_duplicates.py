@@ -139,3 +139,14 @@ def test_passages_shared_by_texts_are_found(spark):
     for row in got:
         if not row["copy"] and row["doc_id"] < 12:
             assert row["start"] <= 46 and row["end"] >= 94
+
+
+def test_separate_passages_of_a_pair_stay_apart(spark):
+    draw = random.Random(4)
+    header, footer, *own = [[f"t{draw.randrange(10**6)}" for _ in range(n)] for n in (60, 70, 200, 300)]
+    rows = [(i, " ".join(header + middle + footer), None) for i, middle in enumerate(own)]
+    got = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    found = sorted((r["doc_id"], r["start"], r["end"]) for r in got)
+    exact = [(0, 0, 60), (0, 260, 330), (1, 0, 60), (1, 360, 430)]
+    # A similar passage may take in a few words around the equal ones.
+    assert len(found) == 4 and np.abs(np.array(found) - exact).max() <= 5
