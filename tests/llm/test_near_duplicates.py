@@ -150,3 +150,19 @@ def test_separate_passages_of_a_pair_stay_apart(spark):
     exact = [(0, 0, 60), (0, 260, 330), (1, 0, 60), (1, 360, 430)]
     # A similar passage may take in a few words around the equal ones.
     assert len(found) == 4 and np.abs(np.array(found) - exact).max() <= 5
+
+
+def test_passages_with_a_changed_word_are_found(spark):
+    draw = random.Random(6)
+
+    def words(n):
+        return [f"t{draw.randrange(10**6)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(1500):
+        shared = words(50)
+        for passage in (shared, [*shared[:12], "other", *shared[13:]]):
+            texts.append(" ".join(words(20) + passage + words(20)))
+    got = repeated_passages(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS))
+    found = {r["doc_id"] for r in got.select("doc_id").distinct().collect()}
+    assert len(set(range(len(texts))) - found) <= 4
