@@ -4,9 +4,8 @@ Texts become sparse TF-IDF vectors over the terms (words and word beginnings)
 that labelled toxic texts use significantly more often than clean ones; all
 other words of a text count as one common term, so a single stray term in a
 long text weighs little.  A text's nearest examples by exact cosine come from
-an inverted index cut into blocks of examples: each term keeps its largest
-weight per block, which bounds the cosine of every example there, and blocks
-that can't hold a nearer example are skipped.  Votes weighted by nearness are
+an inverted index, which holds per term only the examples that have it, so
+every significant term can be kept.  Votes weighted by nearness are
 mapped to probabilities measured on the examples themselves, each left out of
 its own vote.
 """
@@ -28,13 +27,11 @@ from strata.sources.materialize import store
 # Labelled rows of each class the model is fitted on at most: those with the
 # smallest hashes.  The index is sent to every executor, so this bounds it.
 EXAMPLES_PER_CLASS = 5_000
-# Terms kept at most, and the least log-likelihood ratio of a term: about one
-# chance in a million for a term that doesn't depend on the label.
-MOST_TERMS = 300
+# The least log-likelihood ratio of a term: about one chance in a million for a
+# term that doesn't depend on the label.
 LEAST_RATIO = 24.0
 PREFIX_LENGTHS = (3, 4, 5, 6)
 NEIGHBOURS = 15
-BLOCK = 64
 CACHED_WORDS = 200_000
 PUNCTUATION = ".,;:!?\"'()[]*"
 
@@ -83,54 +80,41 @@ class TermVectors:
 
 @dataclass
 class ExampleIndex:
-    """Block-max inverted index over labelled examples."""
+    """Inverted index over labelled examples."""
 
     vectors: TermVectors
     ids: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
     prior: float
-    rows: np.ndarray = None
-    block_max: np.ndarray = None
+    # Per term, from ``starts[term]`` on: places of the examples that have it, and its weights there.
+    starts: np.ndarray = None
+    places: np.ndarray = None
+    values: np.ndarray = None
     raw: np.ndarray = None
     calibrated: np.ndarray = None
 
     def build(self, examples: list[tuple[np.ndarray, np.ndarray]]) -> ExampleIndex:
-        terms = len(self.vectors.idf) + 1
-        # Examples with alike vectors share blocks, which makes the bounds tight.
-        order = sorted(range(len(examples)), key=lambda i: (
-            examples[i][0][np.argsort(-examples[i][1], kind="stable")].tolist(), i))
-        self.ids, self.labels, self.weights = self.ids[order], self.labels[order], self.weights[order]
-        blocks = -(-len(order) // BLOCK)
-        self.rows = np.zeros((terms, blocks * BLOCK), np.float32)
-        for i, j in enumerate(order):
-            self.rows[examples[j][0], i] = examples[j][1]
-        self.block_max = self.rows.reshape(terms, blocks, BLOCK).max(2)
-        raw = np.array([self.vote(*self.nearest(*examples[j], skip=i)) for i, j in enumerate(order)])
+        terms = np.concatenate([at for at, _ in examples])
+        order = np.argsort(terms, kind="stable")
+        self.starts = np.searchsorted(terms[order], np.arange(len(self.vectors.idf) + 2))
+        self.places = np.repeat(np.arange(len(examples)), [len(at) for at, _ in examples])[order]
+        self.values = np.concatenate([weight for _, weight in examples])[order]
+        raw = np.array([self.vote(*self.nearest(*example, skip=i)) for i, example in enumerate(examples)])
         self.raw, self.calibrated = isotonic(raw, self.labels.astype(float), self.weights)
         return self
 
     def nearest(self, at: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples, ties included by position."""
-        weight = weight.astype(np.float32)
-        bound = weight @ self.block_max[at]
-        order = np.argsort(-bound, kind="stable")
-        found, cosines, least = [], [], -1.0
-        start, step = 0, 4
-        while start < len(order) and bound[order[start]] > least:
-            some = order[start:start + step]
-            start, step = start + step, 2 * step
-            places = (some[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            places = places[(places < len(self.ids)) & (places != skip)]
-            found.append(places)
-            cosines.append(weight @ self.rows[np.ix_(at, places)])
-            if sum(map(len, found)) >= NEIGHBOURS:
-                least = np.partition(np.concatenate(cosines), -NEIGHBOURS)[-NEIGHBOURS]
-        if not found:
-            return np.zeros(0, int), np.zeros(0)
-        places, cosine = np.concatenate(found), np.concatenate(cosines)
-        best = np.lexsort((places, -cosine))[:NEIGHBOURS]
-        return places[best], cosine[best]
+        """Places and cosines of the nearest examples, ties included by place."""
+        having = [slice(self.starts[t], self.starts[t + 1]) for t in at]
+        cosine = np.bincount(np.concatenate([self.places[h] for h in having]),
+                             np.concatenate([self.values[h] * w for h, w in zip(having, weight)]), len(self.ids))
+        if skip >= 0:
+            cosine[skip] = -1.0
+        least = np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS] if len(cosine) > NEIGHBOURS else 0.0
+        places = np.flatnonzero((cosine >= least) & (cosine >= 0.0))
+        best = places[np.lexsort((places, -cosine[places]))[:NEIGHBOURS]]
+        return best, cosine[best]
 
     def vote(self, places: np.ndarray, cosine: np.ndarray) -> float:
         """The toxic share of the votes of examples, by nearness; one vote goes to the average."""
@@ -201,7 +185,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> ExampleIndex | None:
                  + part(bad - F.col("toxic"), bad * (1 - share)) + part(good - F.col("clean"), good * (1 - share)))
     terms = (_term_counts(examples).where(F.col("toxic") * good > F.col("clean") * bad)
              .withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
-             .orderBy(F.desc("ratio"), "term").limit(MOST_TERMS).collect()) if bad and good else []
+             .orderBy("term").select("term", "toxic", "clean").collect()) if bad and good else []
     idf = {r["term"]: (i + 1, 1 + math.log((1 + bad + good) / (1 + r["toxic"] + r["clean"])))
            for i, r in enumerate(terms)}
 

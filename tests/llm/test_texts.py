@@ -153,6 +153,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r["score"] for r in toxicity_scores(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_by_rarer_words(spark):
+    # The insulting words are made up for the test; one is rarer than eighty others.
+    draw = random.Random(3)
+    common = ["".join(draw.choices("bdfgkmpvz", k=7)) for _ in range(80)]
+    insults = [" ".join(draw.sample(common, 40)) if i % 6 else "zwickel " * 4 for i in range(300)]
+    texts = [f"{prose(i, 30)} {t}" for i, t in enumerate(insults)] + [prose(i, 34) for i in range(300, 600)]
+    texts += [prose(i, 30) + " zwickel" * 4 for i in range(600, 620)]
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(600)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity_scores(table(spark, texts), labels).collect()}
+    assert all(scores[i] >= 0.7 for i in range(600, 620))
+
+
 def test_raking_meets_both_marginals(spark):
     cells = spark.createDataFrame([(a, b, 100 + 50 * a * b) for a in range(3) for b in range(4)], "a int, b int, tokens long")
     rows = rake(cells, {"a": {0: 0.2, 1: 0.3, 2: 0.5}, "b": 0.5}).collect()
