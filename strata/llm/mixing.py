@@ -33,11 +33,12 @@ TEMPERED = {"source": 0.8, "lang": 0.8, "topic": 0.9}
 SAMPLE_SIZE = 0.9
 TOLERANCE = 0.005
 MOST_SWEEPS = 40
-# Topics are clusters of word use, fitted on about so many texts.
-TOPIC_TEXTS = 4_000
+# Topics are clusters of word use, fitted on all texts.
 TOPICS = 4
 TOPIC_STEPS = 12
 BUCKETS = 512
+# Word use is summed in whole numbers of this fraction, so sums don't depend on their order.
+UNITS = 1 << 14
 _word = re.compile(r"[^\W\d_]{4,}")
 
 
@@ -49,23 +50,44 @@ def word_use(text: str | None) -> np.ndarray:
     return vector / max(np.linalg.norm(vector), 1e-12)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
-    """Centres of spherical k-means over a bounded sample of texts."""
-    share = min(1.0, TOPIC_TEXTS / max(1, docs.count()))
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        uses = (np.rint(word_use(t.as_py()) * UNITS).astype("<i2") for t in batch.column("text"))
+        yield pa.RecordBatch.from_pydict({"v": pa.array([u.tobytes() for u in uses if u.any()], pa.binary())})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict({"v": pa.array(
-                [word_use(t.as_py()).astype(np.float32) for t in batch.column("text")], pa.list_(pa.float32()))})
-
-    rows = docs.select("text").sample(share, seed=5).mapInArrow(run, "v array<float>").collect()
-    points = np.array(sorted(r["v"] for r in rows if any(r["v"])), np.float64).reshape(-1, BUCKETS)
-    centres = points[np.linspace(0, len(points) - 1, topics).astype(int)] if len(points) else np.zeros((1, BUCKETS))
-    for _ in range(TOPIC_STEPS if len(points) else 0):
-        nearest = (points @ centres.T).argmax(1)
-        sums = np.array([points[nearest == k].sum(0) for k in range(len(centres))])
+
+def _points(vectors: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), "<i2").reshape(-1, BUCKETS).astype(np.int64)
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of spherical k-means over all texts, whatever their order and partitions."""
+    uses = store(docs.select("text").mapInArrow(_word_uses, "v binary")).withColumn("h", F.xxhash64("v"))
+    # The first centres are different texts, picked by hash.
+    picked = [r["h"] for r in uses.select("h").distinct().orderBy("h").limit(topics).collect()]
+    if not picked:
+        return np.zeros((1, BUCKETS))
+    first = uses.where(F.col("h").isin(picked)).dropDuplicates(["h"]).orderBy("h").collect()
+    centres = _points([r["v"] for r in first]) / UNITS
+    for _ in range(TOPIC_STEPS):
+        def run(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(centres), BUCKETS), np.int64)
+            for batch in batches:
+                points = _points(batch.column("v").to_pylist())
+                nearest = (points @ centres.T).argmax(1)
+                for k in range(len(centres)):
+                    sums[k] += points[nearest == k].sum(0)
+            yield pa.RecordBatch.from_pydict({"at": pa.array(np.arange(sums.size)), "n": pa.array(sums.ravel())})
+
+        sums = np.zeros(centres.size)
+        for row in uses.select("v").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+            sums[row["at"]] = row["n"]
+        sums = sums.reshape(centres.shape)
         size = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(size > 0, sums / np.maximum(size, 1e-12), centres)
+        moved = np.where(size > 0, sums / np.maximum(size, 1e-12), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return centres
 
 

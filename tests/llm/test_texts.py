@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from strata.llm.fertility import fertility_rules
 from strata.llm.language_model import language_model_scores
-from strata.llm.mixing import mixing_probabilities, rake, sample_mixture
+from strata.llm.mixing import fit_topics, mixing_probabilities, rake, sample_mixture
 from strata.llm.packing import best_fit_decisions, pack_documents
 from strata.llm.personal_data import joined_spans, personal_spans, redact
 from strata.llm.toxicity import toxicity_scores
@@ -179,3 +179,8 @@ def test_mixture_keeps_whole_rows(spark):
     assert len(rows) == 200 + len(ODD) and all(0 <= r["probability"] <= 1 + 1e-9 for r in rows)
     kept = {r["doc_id"] for r in rows if r["kept"]}
     assert kept and {r["doc_id"] for r in sample_mixture(docs).collect()} == kept
+
+
+def test_topics_do_not_depend_on_partitions(spark):
+    docs = table(spark, [prose(i, 12) for i in range(6000)])
+    assert np.array_equal(fit_topics(docs.repartition(2)), fit_topics(docs.repartition(7, "doc_id")))
