@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from strata.llm import mixing, packing, personal_data, queries, simhash
 from strata.llm.vocabulary import WORD_BPE_FILE
-from strata.sources.materialize import store
+from strata.sources.materialize import store, store_keyed
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    rejected = (queries.score_toxicity(spark, docs, sf_dir).where(F.col("score") >= queries.TOXIC_SCORE)
-                .select("doc_id").distinct())
-    return docs.join(rejected, "doc_id", "left_anti")
+    rows = store_keyed(docs)
+    scores = queries.score_toxicity(spark, rows.withColumn("doc_id", F.col("_row")), sf_dir)
+    rejected = scores.where(F.col("score") >= queries.TOXIC_SCORE).select(F.col("doc_id").alias("_row"))
+    return rows.join(rejected, "_row", "left_anti").drop("_row")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

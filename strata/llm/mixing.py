@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from strata.sources.materialize import store
+from strata.sources.materialize import store, store_keyed
 
 DIMENSIONS = ("source", "lang", "topic")
 # Shares of the documents' own token shares to these powers: below 1, large
@@ -152,13 +152,13 @@ def rake(cells: DataFrame, targets: Mapping[str, float | Mapping], tolerance: fl
 
 
 def mixing_probabilities(docs: DataFrame, targets: Mapping[str, float | Mapping] = TEMPERED,
-                         seed: int = 11) -> DataFrame:
+                         seed: int = 11, draw_by: str = "doc_id") -> DataFrame:
     """Sampling probability and decision of every row of ``docs``.
 
     Returns ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens``, ``weight``
     (the tokens to take from the cell), ``probability`` and ``kept``.  Null
     sources and languages are groups of their own.  Texts without words carry
-    no tokens and are not sampled.  The draw depends on ``doc_id`` and ``seed``
+    no tokens and are not sampled.  The draw depends on ``draw_by`` and ``seed``
     alone, so repeated rows stay or go together.
     """
     measured = store(measured_documents(docs, fit_topics(docs)))
@@ -166,14 +166,16 @@ def mixing_probabilities(docs: DataFrame, targets: Mapping[str, float | Mapping]
     factors = cells.select(*[F.col(c).alias(f"_{c}") for c in DIMENSIONS], "weight",
                            (F.col("weight") / F.col("tokens")).alias("probability"))
     same = [measured[c].eqNullSafe(factors[f"_{c}"]) for c in DIMENSIONS]
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_draw"), F.lit(1 << 52)) / F.lit(float(1 << 52))
     probability = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
-    return measured.join(factors, same[0] & same[1] & same[2], "left").select(
+    return measured.withColumn("_draw", F.col(draw_by)).join(factors, same[0] & same[1] & same[2], "left").select(
         "doc_id", *DIMENSIONS, "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"),
         probability.alias("probability"), (draw < probability).alias("kept"))
 
 
 def sample_mixture(docs: DataFrame, targets: Mapping[str, float | Mapping] = TEMPERED, seed: int = 11) -> DataFrame:
-    """The sampled rows of ``docs``, whole."""
-    kept = mixing_probabilities(docs, targets, seed).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The sampled rows of ``docs``, whole; rows without an id are drawn by their text."""
+    rows = store_keyed(docs)
+    drawn = F.coalesce("doc_id", F.xxhash64("text").cast(docs.schema["doc_id"].dataType)).alias("id")
+    kept = mixing_probabilities(rows.withColumn("doc_id", F.struct(drawn, "_row")), targets, seed, "doc_id.id")
+    return rows.join(kept.where("kept").select("doc_id._row"), "_row", "left_semi").drop("_row")

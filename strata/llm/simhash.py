@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.groups import merge_labels, tile_groups, whole_groups
-from strata.sources.materialize import store
+from strata.sources.materialize import store, store_keyed
 
 HASH_SEED = 42
 # Blocks in which every linked pair agrees; more of them make smaller groups
@@ -122,7 +122,12 @@ def simhash_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: that of the smallest id."""
-    kept = (simhash_near_duplicates(docs, shingle, max_bits, id_col, text_col)
-            .where(F.col(id_col) == F.col("component_id")).select(id_col).distinct())
-    return docs.join(kept, id_col, "left_semi")
+    """``docs`` with one row of each near-duplicate group: that of the smallest id.
+
+    Of rows that share this id one stays; a row without an id stays if its group has no id.
+    """
+    rows = store_keyed(docs)
+    groups = simhash_near_duplicates(rows, shingle, max_bits, "_row", text_col).join(rows.select("_row", id_col), "_row")
+    kept = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col(id_col).isNull().alias("missing"), id_col, "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")

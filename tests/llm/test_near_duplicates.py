@@ -166,3 +166,11 @@ def test_passages_with_a_changed_word_are_found(spark):
     got = repeated_passages(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS))
     found = {r["doc_id"] for r in got.select("doc_id").distinct().collect()}
     assert len(set(range(len(texts))) - found) <= 4
+
+
+def test_missing_and_repeated_ids_when_dropping_near_duplicates(spark):
+    draw = random.Random(2)
+    one, two, three, four = (" ".join(f"t{draw.randrange(10**6)}" for _ in range(40)) for _ in range(4))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, three), (None, three), (1, four)]
+    got = drop_near_duplicates(spark.createDataFrame([(*r, None) for r in rows], DOCS)).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in got) == sorted([(one, 1), (two, None), (three, None), (four, 1)])

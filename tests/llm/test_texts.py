@@ -184,3 +184,10 @@ def test_mixture_keeps_whole_rows(spark):
 def test_topics_do_not_depend_on_partitions(spark):
     docs = table(spark, [prose(i, 12) for i in range(6000)])
     assert np.array_equal(fit_topics(docs.repartition(2)), fit_topics(docs.repartition(7, "doc_id")))
+
+
+def test_mixture_samples_rows_without_an_id(spark):
+    docs = table(spark, [prose(i, 30 + i % 50) for i in range(200)]).selectExpr(
+        "if(doc_id < 100, null, doc_id) as doc_id", "text", "lang", "source", "n_chars")
+    kept = sample_mixture(docs)
+    assert 0 < kept.where("doc_id is null").count() < 100 and kept.columns == docs.columns
