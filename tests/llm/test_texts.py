@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_toxic
 from strata.llm.fertility import fertility_rules
 from strata.llm.language_model import language_model_scores
 from strata.llm.mixing import fit_topics, mixing_probabilities, rake, sample_mixture
@@ -191,3 +192,13 @@ def test_mixture_samples_rows_without_an_id(spark):
         "if(doc_id < 100, null, doc_id) as doc_id", "text", "lang", "source", "n_chars")
     kept = sample_mixture(docs)
     assert 0 < kept.where("doc_id is null").count() < 100 and kept.columns == docs.columns
+
+
+def test_toxic_rows_without_an_id_are_dropped(spark, scratch):
+    # The insulting words are made up for the test.
+    docs = table(spark, [prose(i, 60) + " you blorf and grumpf" * 2 * (i % 4 == 0) for i in range(400)])
+    folder = str(scratch / "toxic_rows")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 4 = 0) as toxic").write.parquet(f"{folder}/labels.parquet")
+    kept = drop_toxic(spark, docs.selectExpr("cast(null as long) as doc_id", "text", "lang", "source", "n_chars"), folder)
+    assert kept.count() == 300 and kept.where("text like '%blorf%'").count() == 0
