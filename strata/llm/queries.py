@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import fertility, language_model, mixing, packing, passages, personal_data, range_join, simhash, toxicity, trie_counts
+from strata.llm import fertility, language_model, mixing, packing, passages, personal_data, range_join, simhash, stream_bpe, toxicity, trie_counts
 from strata.llm.vocabulary import WORD_BPE_FILE
 
 SEQUENCE_TOKENS = 2048
@@ -97,3 +97,11 @@ def trusted_text_perplexity(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of fifty or more words that documents share."""
     return passages.repeated_passages(table(spark, source_dir, "documents"))
+
+
+def encoded_and_decoded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    path = vocabulary(WORD_BPE_FILE)
+    decoded = stream_bpe.decode_texts(stream_bpe.encode_texts(table(spark, source_dir, "documents"), path), path)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

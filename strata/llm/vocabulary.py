@@ -8,15 +8,19 @@ memory is bounded: a full cache starts anew, which changes no result.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 400_000
+SLICE_BYTES = 8 << 20
 WORD_BPE_FILE = "word_bpe_49k.json"
 
 
@@ -80,3 +84,17 @@ class WordBpe:
 def word_bpe(name: str) -> WordBpe:
     """The worker's encoder for a file sent by ``share_file``."""
     return WordBpe(SparkFiles.get(name))
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that none holds more than ``most_bytes`` of ``column``, but for single rows."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(sizes, dtype=np.int64), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
