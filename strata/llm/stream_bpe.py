@@ -122,6 +122,11 @@ class StreamDecoder:
         self.start()
         return rest
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of all ``ids``, from a bounded number at a time."""
+        parts = [self.feed(ids[i:i + DECODED_IDS]) for i in range(0, len(ids), DECODED_IDS)]
+        return "".join([*parts, self.finish()])
+
 
 def byte_symbols() -> dict[str, int]:
     """The byte behind each symbol of the byte-level alphabet: printable Latin-1
@@ -131,18 +136,21 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class BpeCodec:
-    """Ids and text exactly as the ``tokenizers`` library gives them for a BPE file."""
+def read_rules(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+class TextEncoder:
+    """Ids exactly as the ``tokenizers`` library gives them for a BPE file."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            rules = json.load(file)
+        rules = read_rules(path)
         model = rules["model"]
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.rules = Tokenizer.from_file(path)
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.encoder = StreamEncoder(merges, model["vocab"], model["end_of_word_suffix"])
-        self.decoder = StreamDecoder(rules, byte_symbols())
         self.symbols = {b: ord(c) for c, b in byte_symbols().items()}
         self.pattern = self.split_pattern(rules)
         self.words: dict[str, bytes] = {}
@@ -216,16 +224,17 @@ class BpeCodec:
         offsets = words.offsets.to_numpy()
         return np.frombuffer(b"".join(ids), "<u4")[places], ends[offsets - offsets[0]]
 
-    def decode(self, ids: np.ndarray) -> str:
-        decoder = self.decoder
-        parts = [decoder.feed(ids[i:i + DECODED_IDS]) for i in range(0, len(ids), DECODED_IDS)]
-        return "".join([*parts, decoder.finish()])
+
+@lru_cache(maxsize=1)
+def text_encoder(name: str) -> TextEncoder:
+    """The worker's encoder for a file sent by ``share_file``."""
+    return TextEncoder(SparkFiles.get(name))
 
 
-@lru_cache(maxsize=2)
-def bpe_codec(name: str) -> BpeCodec:
-    """The worker's codec for a file sent by ``share_file``."""
-    return BpeCodec(SparkFiles.get(name))
+@lru_cache(maxsize=1)
+def text_decoder(name: str) -> StreamDecoder:
+    """The worker's decoder for a file sent by ``share_file``."""
+    return StreamDecoder(read_rules(SparkFiles.get(name)), byte_symbols())
 
 
 def encode_texts(docs: DataFrame, bpe_file: str) -> DataFrame:
@@ -238,9 +247,9 @@ def encode_texts(docs: DataFrame, bpe_file: str) -> DataFrame:
     name = share_file(docs.sparkSession, bpe_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = bpe_codec(name)
+        encoder = text_encoder(name)
         for batch in slices(batches, "text"):
-            ids, starts = codec.encode(batch.column("text"))
+            ids, starts = encoder.encode(batch.column("text"))
             bounds = pa.py_buffer((starts * 4).astype("<i4"))
             packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, bounds, pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(starts)), packed],
@@ -261,9 +270,9 @@ def decode_texts(encoded: DataFrame, bpe_file: str) -> DataFrame:
     encoded = encoded.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = bpe_codec(name)
+        decoder = text_decoder(name)
         for batch in slices(batches, "ids"):
-            texts = [codec.decode(np.frombuffer(ids.as_buffer() or b"", "<u4")) for ids in batch.column("ids")]
+            texts = [decoder.decode(np.frombuffer(ids.as_buffer() or b"", "<u4")) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
 

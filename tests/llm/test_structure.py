@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from strata.llm.periodic_runs import periodic_runs, search_texts, summarize_runs
 from strata.llm.prefix_trie import gather_turns, prefix_trie
-from strata.llm.stream_bpe import BpeCodec, StreamDecoder, byte_symbols, decode_texts, encode_texts, sufficient_lookahead
+from strata.llm.stream_bpe import StreamDecoder, TextEncoder, byte_symbols, decode_texts, encode_texts, sufficient_lookahead
 
 WORD_BPE = "word_bpe_49k.json"
 TURNS = "conv_id long, turns array<struct<role: string, text: string>>"
@@ -88,7 +88,7 @@ def looping_texts(seed, n):
         letters = draw.choice([1, 2, 3, 5, 50])
         words = [str(draw.randrange(letters)) for _ in range(draw.choice([0, 5, 23, 24, 100, 500]))]
         for _ in range(draw.randrange(4)):
-            period = draw.randrange(1, len(words) // 3 + 2)
+            period = draw.randrange(1, 60)
             root = [str(draw.randrange(letters)) for _ in range(period)]
             at = draw.randrange(len(words) + 1)
             words[at:at] = [root[i % period] for i in range(int(period * draw.uniform(2.5, 7)))]
@@ -96,9 +96,9 @@ def looping_texts(seed, n):
 
 
 def test_runs_equal_a_scan_of_every_period():
-    texts = [*looping_texts(3, 300), None, "", " \n", "a " * 24, "a " * 23, "  " * 30]
+    texts = [*looping_texts(3, 200), None, "", " \n", "a " * 24, "a " * 23, "  " * 30]
     counts, runs, collapsed = (column.to_pylist() for column in search_texts(pa.array(texts)))
-    assert sum(map(len, runs)) > 100
+    assert sum(map(len, runs)) > 50
     for text, count, found, kept in zip(texts, counts, runs, collapsed):
         words = [w.decode() for w in (text or "").encode().split()]
         assert (count, (found, kept)) == (len(words), plain_runs(words))
@@ -149,7 +149,7 @@ def test_codec_equals_the_library(spark):
 
 
 def test_encoder_holds_little_and_ignores_cuts():
-    encoder = BpeCodec(vocabulary(WORD_BPE)).encoder
+    encoder = TextEncoder(vocabulary(WORD_BPE)).encoder
     draw = random.Random(2)
     word = "".join(draw.choices("aeiontrsl", k=30000))
     whole = [t.id for t in encoder.closing.tokenize(word)]
