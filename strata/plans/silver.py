@@ -49,9 +49,13 @@ def cleanse_customers(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     to any dated one.  Names lose leading and trailing spaces (tabs stay);
     marital status and gender codes are decoded, unknown codes to 'n/a'.
     """
-    latest = keep_latest(raw.where(F.col("cst_id").isNotNull()), ["cst_id"],
-                         F.col("cst_create_date"))
-    return stamp_load_time(latest.select(
+    return tidy_customers(keep_latest(raw.where(F.col("cst_id").isNotNull()), ["cst_id"],
+                                      F.col("cst_create_date")), as_of)
+
+
+def tidy_customers(records: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Customer records with tidy names and spelled-out codes, row by row."""
+    return stamp_load_time(records.select(
         "cst_id",
         "cst_key",
         F.trim("cst_firstname").alias("cst_firstname"),

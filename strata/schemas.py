@@ -22,6 +22,9 @@ BRONZE_DDL = {
     "erp_px_cat_g1v2": "id string, cat string, subcat string, maintenance string",
 }
 
+# Lines of raw extracts that no bronze table took.
+QUARANTINE_DDL = "file_name string, line_no bigint, table_name string, line string, reason string"
+
 SILVER_DDL = {
     "crm_cust_info": "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
                      "cst_marital_status string, cst_gndr string, cst_create_date date, "

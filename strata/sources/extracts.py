@@ -4,8 +4,8 @@ Extracts are comma-separated text with one header row, bound to the
 declared schema by position.  The source format has no quoting: a double
 quote is an ordinary character, an empty field is NULL and surrounding
 spaces are data.  ``read_extract`` fails on the first unparsable row;
-``parse_sales_lines`` instead validates raw sales lines one by one and
-quarantines those that fail, with a reason.
+``parse_lines`` instead checks raw lines one by one against any table's columns
+and gives those that fail a reason.
 """
 
 from __future__ import annotations
@@ -65,57 +65,60 @@ def write_extract(df: DataFrame, path: str, quoted: bool = False) -> None:
     df.write.mode("overwrite").options(**options).csv(path)
 
 
-# Raw sales lines: field layout, integer widths and text width limit.
-SALES_FIELDS = column_names(BRONZE_DDL["crm_sales_details"])
-SALES_TEXT_FIELDS = {"sls_ord_num", "sls_prd_key"}
-SALES_LONG_FIELDS = {"sls_cust_id"}
+# Widths of text columns in characters, and the written form of the other types.
 TEXT_WIDTH = 50
-_INTEGER = r"\A[+-]?[0-9]+\z"
-
-
-def _field(fields: Column, i: int) -> Column:
-    return F.try_element_at(fields, F.lit(i + 1))
+TEXT_WIDTHS = {"maintenance": 10}
+WRITTEN = {"int": r"\A[+-]?[0-9]+\z", "bigint": r"\A[+-]?[0-9]+\z", "date": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+           "timestamp_ntz": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"}
+EXPECTED = {"int": "an int integer", "bigint": "a bigint integer", "date": "a date like 2023-04-30",
+            "timestamp_ntz": "a time like 2023-04-30 00:00:00"}
+
+
+def _field_value(raw: Column, name: str, kind: str) -> tuple[Column, Column]:
+    """The typed value of one field's text and, where it doesn't fit, the reason."""
+    if kind == "string":
+        width = TEXT_WIDTHS.get(name, TEXT_WIDTH)
+        return F.when(raw != "", raw), F.when(F.length(raw) > width, F.lit(f"{name} longer than {width} characters"))
+    value = F.when(raw != "", F.trim(raw).try_cast(kind))
+    bad = (raw != "") & (~F.trim(raw).rlike(WRITTEN[kind]) | value.isNull())
+    return value, F.when(bad, F.lit(f"{name} is not {EXPECTED[kind]}"))
+
+
+def parse_lines(lines: DataFrame, ddl: str) -> DataFrame:
+    """``lines`` with ``reason`` and the columns of ``ddl``, typed.
+
+    One trailing carriage return is removed and ``line`` is split on every comma.
+    A line is good when it has a field for each column and every field that isn't
+    empty fits: integers in range, existing dates and times (spaces around these
+    are ignored), and text of at most its column's width, which is taken as it
+    stands.  Empty fields are NULL.  A line that fails has a ``reason`` and only
+    NULL values; a good one has a NULL reason.  A pure projection: no shuffle.
+    """
+    columns = [(c.name, c.dataType.simpleString()) for c in schema_of(ddl)]
+    fields = F.split(F.regexp_replace(F.col("line"), r"\r\z", ""), ",", -1)
+    # Split each line once; the checks below read the staged fields.
+    staged = lines.select("*", fields.alias("_fields")).select(
+        *lines.columns, F.size("_fields").alias("_n"),
+        *[F.try_element_at("_fields", F.lit(i + 1)).alias(f"_f{i}") for i in range(len(columns))])
+    values = [_field_value(F.col(f"_f{i}"), name, kind) for i, (name, kind) in enumerate(columns)]
+    size = F.when(F.col("_n") != len(columns), F.concat(F.lit(f"expected {len(columns)} fields, found "),
+                                                        F.col("_n").cast("string")))
+    reason = F.concat_ws("; ", size, *[problem for _, problem in values])
+    checked = staged.withColumn("reason", F.when(reason != "", reason))
+    return checked.select(*lines.columns, "reason", *[F.when(F.col("reason").isNull(), value).alias(name)
+                                                      for (name, _), (value, _) in zip(columns, values)])
 
 
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """Typed sales rows from raw extract lines, with rejected lines kept.
 
     ``lines`` has ``file_name``, ``line_no`` and ``line``; line 1 of each file
-    is the header.  One trailing carriage return is removed and the line is
-    split on every comma.  A line is loaded when it has exactly nine fields,
-    every integer field is empty or (after trimming spaces) an integer in
-    range, and no text field exceeds 50 characters.  Rejected lines carry a
-    reason and NULL fields.  A pure projection: no shuffle.
+    is the header.  Rejected lines carry a reason and NULL fields.
     """
-    body = lines.where(F.col("line_no") > 1)
-    fields = F.split(F.regexp_replace(F.col("line"), r"\r\z", ""), ",", -1)
-    # Split each line once; the checks below read the staged fields.
-    staged = body.select("file_name", "line_no", fields.alias("_fields")).select(
-        "file_name", "line_no", F.size("_fields").alias("_n"),
-        *[_field(F.col("_fields"), i).alias(f"_f{i}") for i in range(len(SALES_FIELDS))])
-    reasons = [F.when(F.col("_n") != len(SALES_FIELDS),
-                      F.concat(F.lit("expected 9 fields, found "), F.col("_n").cast("string")))]
-    typed = []
-    for i, name in enumerate(SALES_FIELDS):
-        raw = F.col(f"_f{i}")
-        if name in SALES_TEXT_FIELDS:
-            value = F.when(raw != "", raw)
-            reasons.append(F.when(F.length(raw) > TEXT_WIDTH,
-                                  F.lit(f"{name} longer than {TEXT_WIDTH} characters")))
-        else:
-            kind = "bigint" if name in SALES_LONG_FIELDS else "int"
-            value = F.when(raw != "", F.trim(raw).try_cast(kind))
-            bad = (raw != "") & (~F.trim(raw).rlike(_INTEGER) | value.isNull())
-            reasons.append(F.when(bad, F.lit(f"{name} is not a {kind} integer")))
-        typed.append((name, value))
-    reason = F.concat_ws("; ", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
-    checked = staged.withColumn("_reason", F.when(reason != "", reason))
-    loaded = F.col("_reason").isNull()
-    return checked.select(
-        "file_name", "line_no",
-        F.when(loaded, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
-        F.col("_reason").alias("reason"),
-        *[F.when(loaded, value).alias(name) for name, value in typed])
+    ddl = BRONZE_DDL["crm_sales_details"]
+    parsed = parse_lines(lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line"), ddl)
+    status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
+    return parsed.select("file_name", "line_no", status.alias("status"), "reason", *column_names(ddl))
 
 
 def read_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:

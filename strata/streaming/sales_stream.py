@@ -1,13 +1,12 @@
 """Incremental silver sales load.
 
-New sales extract files landing in a folder are read as a stream, cleansed
-by the silver sales rules and appended to the silver sales table.  The file
-source records which files each micro-batch read and the file sink commits
-each batch atomically, both in the checkpoint folder, so a job restarted
-after a stop resumes with the next unread file: no row is lost or written
-twice.  Cleansing is a per-row projection, so the stream keeps no state and
-needs no watermark; late rows with old order dates are appended like any
-other.
+New sales extract files landing in a folder are read as a stream, cleansed by
+the silver sales rules and appended to the warehouse's silver sales table.  The
+checkpoint records which files each micro-batch read.  A batch's rows go to a
+folder named after it within the table, so a batch repeated after a stop
+replaces its own rows: no row is lost or written twice.  Cleansing is a per-row
+projection, so the stream keeps no state and needs no watermark; late rows with
+old order dates are appended like any other.
 """
 
 from __future__ import annotations
@@ -17,40 +16,58 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.config import AS_OF
+from strata.config import AS_OF, new_run_id
+from strata.plans.loads import load_tables
 from strata.plans.silver import cleanse_sales
-from strata.schemas import BRONZE_DDL, schema_of
-from strata.sources.extracts import EXTRACT_OPTIONS
+from strata.schemas import BRONZE_DDL, SILVER_DDL, schema_of
+from strata.sources.extracts import EXTRACT_OPTIONS, QUOTED_OPTIONS
+from strata.sources.warehouse import Warehouse
 
+SALES = "crm_sales_details"
 
-def sales_extract_stream(spark: SparkSession, incoming_dir: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of raw sales rows from the extract files in ``incoming_dir``."""
-    reader = (spark.readStream.schema(schema_of(BRONZE_DDL["crm_sales_details"]))
-                   .options(**EXTRACT_OPTIONS).option("mode", "FAILFAST"))
+
+def extract_stream(spark: SparkSession, incoming_dir: str, name: str, max_files_per_trigger: int | None = None,
+                   quoted: bool = False) -> DataFrame:
+    """Stream of raw rows of table ``name`` from the extract files anywhere below ``incoming_dir``."""
+    reader = (spark.readStream.schema(schema_of(BRONZE_DDL[name]))
+                   .options(**(QUOTED_OPTIONS if quoted else EXTRACT_OPTIONS)).option("mode", "FAILFAST")
+                   .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(incoming_dir)
 
 
-def start_incremental_sales_load(spark: SparkSession, incoming_dir: str, target_dir: str,
+def ensure_silver_table(wh: Warehouse, name: str) -> None:
+    """Publish an empty silver table if there is none yet."""
+    wh.create_layers()
+    if not wh.spark.catalog.tableExists(f"{wh.database('silver')}.{name}"):
+        ddl = SILVER_DDL[name]
+        load_tables(wh, new_run_id(), "silver", {name: (ddl, lambda: wh.spark.createDataFrame([], schema_of(ddl)))})
+
+
+def start(stream: DataFrame, checkpoint_dir: str, load_batch, available_now: bool) -> StreamingQuery:
+    """Run ``load_batch(rows, batch_id)`` per micro-batch: over what is there now, or every minute."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return (stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(load_batch)
+                  .trigger(**trigger).start())
+
+
+def start_incremental_sales_load(spark: SparkSession, incoming_dir: str, wh: Warehouse,
                                  checkpoint_dir: str, as_of: _dt.datetime = AS_OF,
                                  max_files_per_trigger: int | None = None,
-                                 available_now: bool = True) -> StreamingQuery:
-    """Start appending cleansed sales from new extract files to ``target_dir``.
+                                 available_now: bool = True, quoted: bool = False) -> StreamingQuery:
+    """Start appending cleansed sales from new extract files to the silver sales table.
 
     With ``available_now`` the query processes every file present at start
-    and stops; otherwise it keeps watching the folder.
+    and stops; otherwise it keeps watching the folder.  A full silver load replaces
+    the table, appended rows included; don't run both over the same extracts.
     """
-    cleansed = cleanse_sales(sales_extract_stream(spark, incoming_dir, max_files_per_trigger), as_of)
-    writer = (cleansed.writeStream.format("parquet").outputMode("append")
-                      .option("checkpointLocation", checkpoint_dir)
-                      .option("path", target_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
-
-
-def read_loaded_sales(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The silver sales rows committed so far by the incremental load."""
-    return spark.read.parquet(target_dir)
+    ensure_silver_table(wh, SALES)
+    folder = wh.folder_of("silver", SALES)
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        cleanse_sales(rows, as_of).write.mode("overwrite").parquet(f"{folder}/stream/{batch_id:09d}")
+        spark.catalog.refreshTable(wh.table("silver", SALES))
+
+    return start(extract_stream(spark, incoming_dir, SALES, max_files_per_trigger, quoted), checkpoint_dir, append,
+                 available_now)
