@@ -16,7 +16,7 @@ from strata.plans.gold import Gold
 from strata.plans.silver import Silver
 from strata.sources.extracts import extract_reject_summary as _reject_summary
 from strata.sources.extracts import read_sales_extract as _parse_extract
-from strata.sources.tables import RawTables
+from strata.sources.tables import RawTables, read_raw
 
 
 
@@ -333,3 +333,23 @@ def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows lacking product or customer keys."""
     return reports.fact_key_coverage(_gold(spark, source_dir))
+
+
+def quality_checks_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issue counts of the star schema's keys, references and grain."""
+    return checks.quality_checks_gold(_gold(spark, source_dir))
+
+
+def late_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines that arrive after later-dated lines of their extract."""
+    return reports.late_sales_lines(read_raw(spark, source_dir, "crm_sales_arrivals"))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-order month who order again, and their revenue."""
+    return reports.customer_retention(_silver(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same order, with their lift."""
+    return reports.products_bought_together(_silver(spark, source_dir))

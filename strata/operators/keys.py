@@ -1,20 +1,18 @@
 """Gapless surrogate keys without a single-partition window.
 
 ``row_number() OVER (ORDER BY ...)`` numbers rows 1..N but moves every row
-into one task.  Instead the sort key is cut into ordered buckets at fixed
-boundary values, each bucket is counted (a tiny table, one row per bucket),
-a running sum of the counts gives each bucket's offset, and rows are
-numbered inside their bucket in parallel:
+into one task.  ``assign_surrogate_key`` instead range-partitions and sorts the
+rows on all order columns, numbers them by position, and adds one offset per
+partition.  A hot leading value is split by the later columns.
+
+A view can't store anything, so ``numbering_view_sql`` cuts the sort key into
+ordered buckets at boundary values sampled once and written into its text:
 
     key = offset(bucket) + row_number() OVER (PARTITION BY bucket ORDER BY sort key)
 
-Boundaries are values sampled once from the data (a bounded Bernoulli
-sample) and then written into the plan as literals.  Any boundaries give the same keys -- only the balance of
-the buckets depends on them -- so the numbering is deterministic across
-re-evaluations, retries and separate jobs over the same rows.  The sort key
-is a struct of all ordering columns; struct comparison orders NULL fields
-first, as the row numbering does, and a hot leading value is split across
-buckets by the later columns.
+Any boundaries give the same keys -- only the balance of the buckets depends on
+them.  The sort key is a struct of all ordering columns; struct comparison
+orders NULL fields first, as the row numbering does.
 """
 
 from __future__ import annotations
@@ -24,12 +22,14 @@ import decimal
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.materialize import store
+
 # Sampled sort keys per bucket when choosing boundaries.
 OVERSAMPLE = 16
-_SRC = "\x00SOURCE\x00"
 
 
 def sql_literal(value, dtype: T.DataType) -> str:
@@ -149,13 +149,22 @@ def assign_surrogate_key(df: DataFrame, order: Sequence[str], key_name: str,
 
     ``order`` lists SQL expressions over ``df``'s columns, each ascending
     with NULL first; append tie-breaking columns to make the order total.
-    Runs one small sampling job to choose bucket boundaries.
+    ``df`` is computed once and stored.  Its rows are then dealt to ordered
+    partitions, sorted, and stored with their position; the key is that position
+    plus the rows of all partitions before.
     """
-    buckets = buckets or default_buckets(df)
-    bounds = sample_bounds(df, order, buckets)
-    text = numbering_sql(_SRC, df.columns, order, key_name, bounds)
-    text = text.replace("{", "{{").replace("}", "}}").replace(_SRC, "{src}")
-    return df.sparkSession.sql(text, src=df)
+    ordered = [F.expr(o).asc_nulls_first() for o in order]
+    rows = store(df)
+    dealt = rows.repartitionByRange(buckets, *ordered) if buckets else rows.repartitionByRange(*ordered)
+    # Spark's row ids hold the partition in the upper 31 bits and the position in the lower 33.
+    row_id = F.monotonically_increasing_id()
+    placed = store(dealt.sortWithinPartitions(*ordered).select("*", F.shiftright(row_id, 33).alias("_part"),
+                                                               row_id.bitwiseAND((1 << 33) - 1).alias("_position")))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    key = (F.col("_offset") + F.col("_position") + 1).alias(key_name)
+    return placed.join(F.broadcast(offsets), "_part").select(key, *df.columns)
 
 
 def numbering_view_sql(spark, source_sql: str, columns: Sequence[str], order: Sequence[str],

@@ -32,18 +32,22 @@ def check_unique(df: DataFrame, keys: Sequence[str], ignore_nulls: bool = False,
     """Key values held by more than one row, with their row count.
 
     NULL forms one group unless ``ignore_nulls``; text keys group ignoring
-    case and trailing spaces.
+    case and trailing spaces, and their smallest spelling is shown.  Rows are
+    counted by comparison form; spellings are looked up for repeated keys alone.
     """
     if ignore_nulls:
         df = df.where(all_present(keys))
-    groups = [_match_key(df, k).alias(f"_g{i}") for i, k in enumerate(keys)]
-    shown = [F.min(k).alias(f"_s{i}") for i, k in enumerate(keys) if _is_text(df, k)]
-    out = [(F.col(f"_s{i}") if _is_text(df, k) else F.col(f"_g{i}")).alias(k)
-           for i, k in enumerate(keys)]
-    return (df.groupBy(*groups)
-              .agg(*shown, F.count(F.lit(1)).alias(count_name))
-              .where(F.col(count_name) > 1)
-              .select(*out, count_name))
+    groups = [f"_g{i}" for i in range(len(keys))]
+    matched = df.select(*[_match_key(df, k).alias(g) for k, g in zip(keys, groups)], *keys)
+    repeated = matched.groupBy(*groups).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
+    texts = [k for k in keys if _is_text(df, k)]
+    if not texts:
+        return repeated.select(*[F.col(g).alias(k) for k, g in zip(keys, groups)], count_name)
+    found = repeated.select(count_name, *[F.col(g).alias(f"_r{g}") for g in groups])
+    same = [F.col(g).eqNullSafe(F.col(f"_r{g}")) for g in groups]
+    spelled = matched.join(found, same).groupBy(*groups, count_name).agg(
+        *[F.array_min(F.collect_set(k)).alias(k) for k in texts])
+    return spelled.select(*[F.col(k) if k in texts else F.col(g).alias(k) for k, g in zip(keys, groups)], count_name)
 
 
 def all_present(cols: Sequence[str]) -> Column:

@@ -21,6 +21,7 @@ from strata.config import AS_OF
 from strata.functions import ci, ci_sql, expected_amount
 from strata.operators import quality as Q
 from strata.operators.versions import version_breaks
+from strata.plans.gold import Gold
 from strata.plans.silver import Silver
 from strata.sources.tables import RawTables
 
@@ -153,7 +154,7 @@ def location_country_issues(silver: Silver) -> DataFrame:
 # --- products and categories ------------------------------------------------
 
 def duplicate_product_ids(silver: Silver) -> DataFrame:
-    return Q.check_unique(silver.products, ["prd_id"])
+    return Q.check_unique(silver.product_records, ["prd_id"])
 
 
 def product_cost_issues(silver: Silver) -> DataFrame:
@@ -177,7 +178,7 @@ def missing_product_starts(silver: Silver) -> DataFrame:
 
 def duplicate_product_versions(silver: Silver) -> DataFrame:
     """Product numbers with several versions starting on one date."""
-    return Q.check_unique(silver.products, ["prd_key", "prd_start_dt"])
+    return Q.check_unique(silver.product_records, ["prd_key", "prd_start_dt"])
 
 
 def product_version_breaks(silver: Silver) -> DataFrame:
@@ -191,7 +192,7 @@ def product_version_breaks(silver: Silver) -> DataFrame:
 
 def missing_product_categories(silver: Silver) -> DataFrame:
     """Distinct category ids of products that have no category row."""
-    return Q.check_references(silver.products, silver.categories, {"cat_id": "id"}, distinct=True)
+    return Q.check_references(silver.product_records, silver.categories, {"cat_id": "id"}, distinct=True)
 
 
 def category_checks(silver: Silver) -> DataFrame:
@@ -209,7 +210,7 @@ def category_checks(silver: Silver) -> DataFrame:
 
 def orphan_sales_products(silver: Silver) -> DataFrame:
     """Sales whose product key matches no product version."""
-    return Q.check_references(silver.sales, silver.products, {"sls_prd_key": "prd_key"}).select(
+    return Q.check_references(silver.sales, silver.product_records, {"sls_prd_key": "prd_key"}).select(
         *SALES_COLUMNS)
 
 
@@ -306,7 +307,7 @@ def quality_summary(silver: Silver) -> DataFrame:
     )
     demo_counts = silver.demographics.agg(
         _count_if("Future Birth Dates", Q.outside_dates(["bdate"], hi=silver.as_of.date())))
-    missing_categories = Q.check_references(silver.products.where(F.col("cat_id").isNotNull()),
+    missing_categories = Q.check_references(silver.product_records.where(F.col("cat_id").isNotNull()),
                                             silver.categories, {"cat_id": "id"})
     parts = [
         _summary("Duplicate Customer IDs", duplicate_customer_ids(silver)),
@@ -474,3 +475,28 @@ def quality_checks(silver: Silver, rules: list[Rule] | None = None) -> DataFrame
                     F.when(F.col("expectation") == "zero", F.col("offending_rows") == 0).alias("passed"),
                     "_order")
             .orderBy("_order").drop("_order"))
+
+
+def quality_checks_gold(gold: Gold) -> DataFrame:
+    """Issue counts of the star schema: repeated and missing keys, unknown references, multiplied sales.
+
+    Repeated or unknown surrogate keys mean a fault of the model; the others show
+    what the source data cause.  ``extra_fact_rows`` are fact rows beyond the sales lines.
+    """
+    fact, keys = gold.fact_sales, {"customer": gold.dim_customers, "product": gold.dim_products}
+    parts = [
+        _issues(f"repeated_{column}", Q.check_unique(dimension, [column], ignore_nulls=True))
+        for dimension, column in ((keys["customer"], "customer_key"), (keys["product"], "product_key"),
+                                  (keys["customer"], "customer_id"), (keys["product"], "product_number"))]
+    parts += [_issues(f"unknown_{name}_key", Q.check_references(
+        fact.where(F.col(f"{name}_key").isNotNull()), dimension, {f"{name}_key": f"{name}_key"}))
+        for name, dimension in keys.items()]
+    counted = fact.agg(F.count_if(F.col("customer_key").isNull()).alias("missing_customer_key"),
+                       F.count_if(F.col("product_key").isNull()).alias("missing_product_key"),
+                       (F.count(F.lit(1)) - gold.silver.sales.agg(F.count(F.lit(1))).scalar()).alias("extra_fact_rows"))
+    parts.append(counted.unpivot([], counted.columns, "check_name", "issue_count"))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def _issues(name: str, found: DataFrame) -> DataFrame:
+    return found.agg(F.count(F.lit(1)).alias("issue_count")).select(F.lit(name).alias("check_name"), "issue_count")

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.config import AS_OF
-from strata.functions import ci
+from strata.functions import ci, parse_int_date
+from strata.operators.pairs import pairs_in_groups
+from strata.operators.running import running_max_before
 from strata.plans.gold import Gold
 from strata.plans.silver import Silver
+from strata.sources.materialize import materialize
 
 
 def _month(col: str):
@@ -248,3 +251,53 @@ def fact_key_coverage(gold: Gold) -> DataFrame:
         F.when(F.col("fact_rows") > 0,
                F.col("missing_product_key").cast("double") / F.col("fact_rows").cast("double"))
          .otherwise(F.lit(0.0)))
+
+
+def late_sales_lines(arrivals: DataFrame) -> DataFrame:
+    """Order lines that arrive in their extract after lines with a later order date.
+
+    ``arrivals`` are order lines with ``file_name`` and ``line_no``.  Lines without a
+    valid order date are never late and make no other line late.
+    """
+    dated = arrivals.select("file_name", "line_no", "sls_ord_num", "sls_prd_key",
+                            parse_int_date("sls_order_dt").alias("order_date")).where("order_date IS NOT NULL")
+    compared = running_max_before(dated, "file_name", "line_no", "order_date", "latest_before")
+    return compared.where("order_date < latest_before").withColumn(
+        "days_late", F.datediff("latest_before", "order_date"))
+
+
+def customer_retention(silver: Silver) -> DataFrame:
+    """Per month of first order and month after it: the customers who ordered again, and what they spent.
+
+    A customer's months are summed up first, so later steps handle a row per customer and month.
+    """
+    sales = silver.sales.where("sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL")
+    monthly = sales.groupBy("sls_cust_id", _month("sls_order_dt").alias("month")).agg(F.sum("sls_sales").alias("sales"))
+    cohort = F.min("month").over(Window.partitionBy("sls_cust_id")).alias("cohort_month")
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = (monthly.select("month", "sales", cohort).groupBy("cohort_month", since)
+                     .agg(F.count(F.lit(1)).alias("customers"), F.sum("sales").alias("total_sales")))
+    # Every customer of a cohort ordered in its first month.
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        (F.col("customers").cast("double") / F.col("cohort_size")).alias("retention"), "total_sales")
+
+
+def products_bought_together(silver: Silver) -> DataFrame:
+    """Every pair of products that share an order: how many orders, and how much more often than chance.
+
+    ``lift`` compares the orders that hold both with what independent buying would give.
+    """
+    held = (silver.sales.where("sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL")
+                  .select(ci("sls_ord_num").alias("order"), ci("sls_prd_key").alias("product")).distinct())
+    held, _ = materialize(held)
+    total = held.agg(F.count_distinct("order")).scalar()
+    alone = held.groupBy("product").count()
+    together = pairs_in_groups(held, "order", "product").groupBy(
+        F.col("first").alias("product_a"), F.col("second").alias("product_b")).agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        orders = alone.select(F.col("product").alias(f"product_{side}"), F.col("count").alias(f"orders_{side}"))
+        together = together.join(orders, f"product_{side}")
+    lift = (F.col("orders").cast("double") * total) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

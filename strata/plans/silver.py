@@ -74,10 +74,15 @@ def cleanse_products(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     product number filed under two categories forms two chains.  The end of
     a version is the day before the next version starts; the last is open.
     """
-    chained = close_validity(
+    return tidy_products(close_validity(
         raw, [ci_sql("prd_key")], "prd_start_dt",
-        tiebreak=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"], name="_end")
-    return stamp_load_time(chained.select(
+        tiebreak=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"], name="_end"), as_of)
+
+
+def tidy_products(records: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Product records cleansed row by row, with the end date in ``_end`` if they have one."""
+    end = ["_end"] if "_end" in records.columns else []
+    return stamp_load_time(records.select(
         "prd_id",
         split_category("prd_key").alias("cat_id"),
         split_product_number("prd_key").alias("prd_key"),
@@ -85,7 +90,7 @@ def cleanse_products(raw: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
-        F.col("_end").alias("prd_end_dt"),
+        *[F.col(c).alias("prd_end_dt") for c in end],
     ), as_of)
 
 
@@ -164,6 +169,11 @@ class Silver:
     def products(self) -> DataFrame:
         return self.table("crm_prd_info")
 
+    @property
+    def product_records(self) -> DataFrame:
+        """Silver products without end dates, which need no look at a product's next version."""
+        return tidy_products(self.raw.crm_prd_info, self.as_of)
+
     @property
     def sales(self) -> DataFrame:
         return self.table("crm_sales_details")

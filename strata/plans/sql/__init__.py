@@ -29,4 +29,4 @@ def reference_sql(name: str) -> str:
     """Self-contained SQL of one query: the layer definitions, then the query."""
     shared = ",\n".join(_text(part) for part in ("_silver", "_gold", "_extract"))
     layers = "\n".join(line for line in shared.splitlines() if not line.startswith("--"))
-    return f"WITH {layers}\n{_text(name)}"
+    return f"WITH {layers.rstrip()}{_text(name)}" if _text(name).startswith(",") else f"WITH {layers}\n{_text(name)}"
