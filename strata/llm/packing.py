@@ -24,7 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.vocabulary import share_file, word_bpe
+from strata.llm.stream_bpe import text_encoder
+from strata.llm.vocabulary import share_file, slices
 from strata.sources.materialize import store
 
 SEPARATOR_ID = 0
@@ -41,11 +42,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
     end = np.array([SEPARATOR_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, ranks = word_bpe(name), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        encoder, task, ranks = text_encoder(name), TaskContext.get().partitionId(), Counter()
+        for batch in slices(batches, "text"):
             out = []
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = encoder.encode(text.as_py()) + end
+            encoded, starts = encoder.encode(batch.column("text"))
+            for doc_id, first, last in zip(batch.column("doc_id"), starts, starts[1:]):
+                ids = encoded[first:last].tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     length = len(part) // 4

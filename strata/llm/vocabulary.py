@@ -1,25 +1,15 @@
-"""Token ids of whole texts, computed once per distinct word.
-
-Encoding a word costs far more than looking it up, and a few words make up
-most of any text, so each Python worker remembers the words it has met.  The
-memory is bounded: a full cache starts anew, which changes no result.
-"""
+"""Vocabulary files and batches of texts inside Spark tasks."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
 SLICE_BYTES = 8 << 20
 WORD_BPE_FILE = "word_bpe_49k.json"
 
@@ -32,60 +22,6 @@ def share_file(spark: SparkSession, path: str) -> str:
     return name
 
 
-class WordBpe:
-    """Ids of the lower-casing word BPE, equal to encoding the whole text.
-
-    The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words in turn.  Words of Latin letters without control
-    characters are split here by the tokenizer's own pattern and given to its
-    merge model; all others go through the whole tokenizer.
-    """
-
-    pretokens = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        # The printable stand-ins of the byte-level alphabet: printable Latin-1
-        # bytes stand for themselves, the others follow from code point 256 on.
-        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [b for b in range(256) if b not in plain]
-        self.alphabet = {b: 256 + i for i, b in enumerate(others)}
-
-    def _part(self, part: str) -> bytes:
-        shown = part.encode().decode("latin-1").translate(self.alphabet)
-        ids = np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
-        if len(self.parts) >= CACHED_WORDS:
-            self.parts.clear()
-        self.parts[part] = ids
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        if word.isprintable() and (word.isascii() or max(word) < "ɐ"):
-            known = self.parts
-            ids = b"".join([known.get(p) or self._part(p) for p in self.pretokens.findall(word.lower())])
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        self.words[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        known = self.words
-        return b"".join([known[w] if w in known else self._word(w)
-                         for w in (text or "").replace("\n", " ").split(" ")])
-
-
-@lru_cache(maxsize=2)
-def word_bpe(name: str) -> WordBpe:
-    """The worker's encoder for a file sent by ``share_file``."""
-    return WordBpe(SparkFiles.get(name))
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that none holds more than ``most_bytes`` of ``column``, but for single rows."""
     for batch in batches:

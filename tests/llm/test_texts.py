@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,7 +19,7 @@ from strata.llm.mixing import fit_topics, mixing_probabilities, rake, sample_mix
 from strata.llm.packing import best_fit_decisions, pack_documents
 from strata.llm.personal_data import joined_spans, personal_spans, redact
 from strata.llm.toxicity import toxicity_scores
-from strata.llm.trie_counts import PieceTrie, unigram_token_counts
+from strata.llm.trie_counts import UnigramPieces, unigram_token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " \n\t", "É\x01 ünï", "日本語 текст 'S <|endoftext|>", "x" * 5000, "1-" * 3000]
@@ -43,7 +44,6 @@ def test_packing_round_trip(spark):
     path, size = vocabulary("word_bpe_49k.json"), 128
     rows = [r.asDict() for r in pack_documents(table(spark, texts), path, size).collect()]
     encoder = Tokenizer.from_file(path)
-    encoder.encode_special_tokens = True
     total = 0
     for i, text in enumerate(texts):
         ids = np.array([*encoder.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -101,10 +101,15 @@ def test_trie_scores_match_the_best_split():
             return 0.0
         return max([scores[word[i:]] + best(word[:i]) for i in range(len(word)) if word[i:] in scores], default=-1e9)
 
-    trie = PieceTrie(scores, most_nodes=3)
-    for word in ("▁ab", "▁abab", "▁a", "▁bab", "▁abab"):
-        assert trie.insert(word)[1] == pytest.approx(best(word))
-    assert trie.count("ab ab")[:2] == (2, 4)
+    pieces = UnigramPieces(scores)
+    draw = random.Random(1)
+    words = sorted({"▁" + "".join(draw.choices("ab", k=draw.randrange(9))) for _ in range(200)}, key=lambda w: w[::-1])
+    tokens, found = pieces.split_words(words)
+    assert found == pytest.approx([best(word) for word in words])
+    assert [pieces.split_long(word) for word in words] == [*zip(tokens, found)]
+    # Letters that no piece has cost their bytes.
+    assert pieces.split_words(["▁é日x", "▁" + "é" * 60])[0].tolist() == [1 + 2 + 3 + 1, 1 + 120]
+    assert [c.tolist() for c in pieces.count(pa.array(["ab ab", None]))[:2]] == [[2, 0], [4, 0]]
 
 
 def test_token_counts_of_odd_texts(spark):
