@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from strata.llm.vocabulary import share_file, slices
+from strata.llm.vocabulary import CACHED_WORDS, share_file, slices
 
-CACHED_WORDS = 400_000
 LONG_WORD = 200
 DECODED_IDS = 1 << 14
 

@@ -174,3 +174,11 @@ def test_missing_and_repeated_ids_when_dropping_near_duplicates(spark):
     rows = [(1, one), (1, one), (None, one), (None, two), (None, three), (None, three), (1, four)]
     got = drop_near_duplicates(spark.createDataFrame([(*r, None) for r in rows], DOCS)).collect()
     assert sorted((r["text"], r["doc_id"]) for r in got) == sorted([(one, 1), (two, None), (three, None), (four, 1)])
+
+
+def test_copies_count_words_between_any_white_space(spark):
+    words = [f"w{i}" for i in range(50)]
+    texts = [" ".join(words[:49]) + "\n", "\t" + "\n\n".join(words) + " \n"]
+    docs = spark.createDataFrame([(2 * i + j, t) for i, t in enumerate(texts) for j in (0, 1)], "doc_id long, text string")
+    copies = repeated_passages(docs).where("copy").collect()
+    assert sorted((r["doc_id"], r["start"], r["end"]) for r in copies) == [(2, 0, 50), (3, 0, 50)]
