@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, reports
+from strata.plans import checks, profiles, reports
 from strata.plans.gold import Gold
 from strata.plans.silver import Silver
 from strata.sources.extracts import extract_reject_summary as _reject_summary
@@ -353,3 +353,23 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of products in the same order, with their lift."""
     return reports.products_bought_together(_silver(spark, source_dir))
+
+
+def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, cost and margin per product and year."""
+    return reports.product_margins(_silver(spark, source_dir))
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every buying customer."""
+    return reports.customer_value_scores(_silver(spark, source_dir))
+
+
+def profile_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A profile of every column of the raw tables."""
+    return profiles.profile_raw_tables(RawTables(spark, source_dir))
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and revenue per month, layer by layer."""
+    return profiles.reconcile_layers(_gold(spark, source_dir))

@@ -69,6 +69,13 @@ def load_tables(wh: Warehouse, run_id: str, layer: str, steps: dict[str, tuple[s
     return {name: counts[name] for name in steps}
 
 
+def ensure_table(wh: Warehouse, layer: str, name: str, ddl: str) -> None:
+    """Publish an empty table if there is none yet."""
+    wh.create_layers()
+    if not wh.spark.catalog.tableExists(f"{wh.database(layer)}.{name}"):
+        load_tables(wh, new_run_id(), layer, {name: (ddl, lambda: wh.spark.createDataFrame([], schema_of(ddl)))})
+
+
 def _summary(spark: SparkSession, layer: str, counts: dict[str, int], count_name: str) -> DataFrame:
     rows = [(layer, name, n, "success") for name, n in counts.items()]
     return spark.createDataFrame(

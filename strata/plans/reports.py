@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.config import AS_OF
 from strata.functions import ci, parse_int_date
+from strata.operators.keys import assign_surrogate_key
 from strata.operators.pairs import pairs_in_groups
 from strata.operators.running import running_max_before
 from strata.plans.gold import Gold
@@ -301,3 +302,80 @@ def products_bought_together(silver: Silver) -> DataFrame:
         together = together.join(orders, f"product_{side}")
     lift = (F.col("orders").cast("double") * total) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return together.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def _cost_periods(products: DataFrame) -> DataFrame:
+    """From when until when each unit cost of a product applies, whatever its category.
+
+    Of versions that start together the highest id counts, then the highest cost; one
+    without a start applies before all others.
+    """
+    start = F.coalesce("prd_start_dt", F.lit("0001-01-01").cast("date")).alias("from_date")
+    versions = (products.where("prd_key IS NOT NULL").groupBy(ci("prd_key").alias("_product"), start)
+                        .agg(F.max(F.struct("prd_id", "prd_cost")).getField("prd_cost").alias("unit_cost")))
+    following = F.lead("from_date").over(Window.partitionBy("_product").orderBy("from_date"))
+    return versions.withColumn("until_date", following)
+
+
+def product_margins(silver: Silver) -> DataFrame:
+    """Revenue, cost and margin per product and year, at the unit cost in force on the order date.
+
+    Lines are summed up per product and day before they meet the costs, so a
+    product with very many sales brings few rows into the join.  Lines without an
+    amount, a quantity or a known cost are counted apart.
+    """
+    complete = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    daily = (silver.sales.where("sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL")
+                   .groupBy(ci("sls_prd_key").alias("product_number"), F.col("sls_order_dt").alias("day"))
+                   .agg(F.sum(F.when(complete, F.col("sls_sales"))).alias("sales"),
+                        F.sum(F.when(complete, F.col("sls_quantity"))).alias("quantity"),
+                        F.count_if(complete).alias("complete"), F.count(F.lit(1)).alias("lines")))
+    costs = _cost_periods(silver.product_records)
+    applies = ((daily["product_number"] == costs["_product"]) & (daily["day"] >= costs["from_date"])
+               & (costs["until_date"].isNull() | (daily["day"] < costs["until_date"])))
+    costed = F.col("unit_cost").isNotNull()
+    yearly = (daily.join(costs, applies, "left").groupBy("product_number", F.year("day").alias("order_year"))
+                   .agg(F.sum(F.when(costed, F.col("sales"))).alias("total_sales"),
+                        F.sum(F.when(costed, F.col("quantity") * F.col("unit_cost"))).alias("total_cost"),
+                        F.sum(F.col("lines") - F.when(costed, F.col("complete")).otherwise(0)).alias("uncosted_lines")))
+    margin = F.col("total_sales") - F.col("total_cost")
+    share = F.when(F.col("total_sales") != 0, margin.cast("double") / F.col("total_sales"))
+    return yearly.select("product_number", "order_year", "total_sales", "total_cost", margin.alias("margin"),
+                         share.alias("margin_share"), "uncosted_lines")
+
+
+def _fifths(df: DataFrame, rows: int, columns: dict[str, str]) -> DataFrame:
+    """Add a score from 1 to 5 for each of ``columns`` (score name to a whole-number expression).
+
+    The score is one more than the whole fifths of all ``rows`` that lie strictly below
+    a value, NULL being lowest.  A value has k rows below it if it exceeds the k-th
+    smallest, so four values per column decide all its scores.  They are found by
+    numbering the values of all columns in order, column after column.
+    """
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("measure"), F.expr(e).cast("long").alias("value"))
+                                          for i, e in enumerate(columns.values())])))
+    places = [-(-rows * part // 5) for part in range(1, 5)]
+    wanted = [i * rows + place for i in range(len(columns)) for place in places]
+    ranked = assign_surrogate_key(values, ["measure", "value"], "place").where(F.col("place").isin(wanted))
+    limits = {row["place"]: row["value"] for row in ranked.collect()}
+    scores = {}
+    for i, (name, expression) in enumerate(columns.items()):
+        score, value = F.lit(1), F.expr(expression)
+        for place in places:
+            limit = limits.get(i * rows + place)
+            score += F.when(value.isNotNull() if limit is None else value > limit, 1).otherwise(0)
+        scores[name] = score.cast("int")
+    return df.withColumns(scores)
+
+
+def customer_value_scores(silver: Silver) -> DataFrame:
+    """Every buying customer, scored from 1 to 5 on recency, order frequency and revenue.
+
+    Equal values get equal scores; no order date is older than any.
+    """
+    customers, rows = materialize(silver.sales.where("sls_cust_id IS NOT NULL").groupBy(
+        F.col("sls_cust_id").alias("customer_id")).agg(
+            F.max("sls_order_dt").alias("last_order_date"), F.count_distinct(ci("sls_ord_num")).alias("orders"),
+            F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("total_sales")))
+    return _fifths(customers, rows, {"recency_score": "unix_date(last_order_date)", "frequency_score": "orders",
+                                     "revenue_score": "total_sales"})

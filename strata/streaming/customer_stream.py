@@ -20,11 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.config import AS_OF, new_run_id
 from strata.operators.dedup import keep_latest
-from strata.plans.loads import load_tables
+from strata.plans.loads import ensure_table, load_tables
 from strata.plans.silver import tidy_customers
 from strata.schemas import SILVER_DDL
 from strata.sources.warehouse import Warehouse
-from strata.streaming.sales_stream import ensure_silver_table, extract_stream, start
+from strata.streaming.sales_stream import extract_stream, start
 
 CUSTOMERS = "crm_cust_info"
 
@@ -43,7 +43,7 @@ def start_incremental_customer_load(spark: SparkSession, incoming_dir: str, wh:
     With ``available_now`` the query processes every file present at start
     and stops; otherwise it keeps watching the folder.
     """
-    ensure_silver_table(wh, CUSTOMERS)
+    ensure_table(wh, "silver", CUSTOMERS, SILVER_DDL[CUSTOMERS])
 
     def merge(rows: DataFrame, batch_id: int) -> None:
         arrived = tidy_customers(rows.where(F.col("cst_id").isNotNull()), as_of)

@@ -16,8 +16,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.config import AS_OF, new_run_id
-from strata.plans.loads import load_tables
+from strata.config import AS_OF
+from strata.plans.loads import ensure_table
 from strata.plans.silver import cleanse_sales
 from strata.schemas import BRONZE_DDL, SILVER_DDL, schema_of
 from strata.sources.extracts import EXTRACT_OPTIONS, QUOTED_OPTIONS
@@ -37,12 +37,10 @@ def extract_stream(spark: SparkSession, incoming_dir: str, name: str, max_files_
     return reader.csv(incoming_dir)
 
 
-def ensure_silver_table(wh: Warehouse, name: str) -> None:
-    """Publish an empty silver table if there is none yet."""
-    wh.create_layers()
-    if not wh.spark.catalog.tableExists(f"{wh.database('silver')}.{name}"):
-        ddl = SILVER_DDL[name]
-        load_tables(wh, new_run_id(), "silver", {name: (ddl, lambda: wh.spark.createDataFrame([], schema_of(ddl)))})
+def append_batch(wh: Warehouse, layer: str, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's rows to a table; a repeated batch replaces its own."""
+    rows.write.mode("overwrite").parquet(f"{wh.folder_of(layer, name)}/stream/{batch_id:09d}")
+    wh.spark.catalog.refreshTable(wh.table(layer, name))
 
 
 def start(stream: DataFrame, checkpoint_dir: str, load_batch, available_now: bool) -> StreamingQuery:
@@ -62,12 +60,10 @@ def start_incremental_sales_load(spark: SparkSession, incoming_dir: str, wh: War
     and stops; otherwise it keeps watching the folder.  A full silver load replaces
     the table, appended rows included; don't run both over the same extracts.
     """
-    ensure_silver_table(wh, SALES)
-    folder = wh.folder_of("silver", SALES)
+    ensure_table(wh, "silver", SALES, SILVER_DDL[SALES])
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        cleanse_sales(rows, as_of).write.mode("overwrite").parquet(f"{folder}/stream/{batch_id:09d}")
-        spark.catalog.refreshTable(wh.table("silver", SALES))
+        append_batch(wh, "silver", SALES, cleanse_sales(rows, as_of), batch_id)
 
     return start(extract_stream(spark, incoming_dir, SALES, max_files_per_trigger, quoted), checkpoint_dir, append,
                  available_now)

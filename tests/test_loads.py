@@ -18,6 +18,7 @@ from strata.sources.extracts import write_extract
 from strata.sources.tables import read_raw
 from strata.sources.warehouse import Warehouse
 from strata.streaming.customer_stream import start_incremental_customer_load
+from strata.streaming.product_stream import start_incremental_product_load
 from strata.streaming.sales_stream import start_incremental_sales_load
 from support import d, ts, write_raw
 
@@ -276,3 +277,17 @@ def test_customer_stream_keeps_the_newest_record(spark, scratch, order, files):
     before = as_rows(wh.read("silver", "crm_cust_info"))
     start_incremental_customer_load(spark, str(run / "incoming"), wh, checkpoint + "-again").awaitTermination()
     assert as_rows(wh.read("silver", "crm_cust_info")) == before == as_rows(jobs.silver_customers(spark, source))
+
+
+def test_product_stream_closes_versions_late(spark, scratch, source):
+    run, wh = scratch / f"stream_{uuid.uuid4().hex[:6]}", fresh_warehouse(spark, scratch)
+    # Made-up versions of one product, the middle one arriving last.
+    versions = [(i, "AA-BB-X1", "Bike", 5, "R", ts(f"20{20 + i}-01-01 00:00:00"), None) for i in (1, 3, 3, 2)]
+    source = write_raw(spark, run / "source", {"crm_prd_info": versions})
+    schema = read_raw(spark, source, "crm_prd_info").schema
+    for i, version in enumerate(versions):
+        write_extract(spark.createDataFrame([version], schema).coalesce(1), str(run / "incoming" / str(i)))
+        if i % 2:  # stopped and started again
+            start_incremental_product_load(spark, str(run / "incoming"), wh, str(run / "checkpoint"),
+                                           max_files_per_trigger=1).awaitTermination()
+    assert as_rows(wh.read("silver", "crm_prd_info")) == as_rows(jobs.silver_products(spark, source))
