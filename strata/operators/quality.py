@@ -27,22 +27,31 @@ def _match_key(df: DataFrame, name: str) -> Column:
     return ci(F.col(name)) if _is_text(df, name) else F.col(name)
 
 
-def check_unique(df: DataFrame, keys: Sequence[str], ignore_nulls: bool = False,
-                 count_name: str = "duplicate_count") -> DataFrame:
-    """Key values held by more than one row, with their row count.
+def repeated_keys(df: DataFrame, keys: Sequence[str], ignore_nulls: bool = False,
+                  count_name: str = "duplicate_count") -> DataFrame:
+    """Keys held by more than one row, in comparison form (``_g0``, ``_g1``, ...), with their row count.
 
     NULL forms one group unless ``ignore_nulls``; text keys group ignoring
-    case and trailing spaces, and their smallest spelling is shown.  Rows are
-    counted by comparison form; spellings are looked up for repeated keys alone.
+    case and trailing spaces.
     """
     if ignore_nulls:
         df = df.where(all_present(keys))
+    groups = [_match_key(df, k).alias(f"_g{i}") for i, k in enumerate(keys)]
+    return df.groupBy(*groups).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
+
+
+def check_unique(df: DataFrame, keys: Sequence[str], ignore_nulls: bool = False,
+                 count_name: str = "duplicate_count") -> DataFrame:
+    """``repeated_keys`` under their own names, text in its smallest spelling.
+
+    Rows are counted by comparison form; spellings are looked up for repeated keys alone.
+    """
+    repeated = repeated_keys(df, keys, ignore_nulls, count_name)
     groups = [f"_g{i}" for i in range(len(keys))]
-    matched = df.select(*[_match_key(df, k).alias(g) for k, g in zip(keys, groups)], *keys)
-    repeated = matched.groupBy(*groups).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
     texts = [k for k in keys if _is_text(df, k)]
     if not texts:
         return repeated.select(*[F.col(g).alias(k) for k, g in zip(keys, groups)], count_name)
+    matched = df.select(*[_match_key(df, k).alias(g) for k, g in zip(keys, groups)], *texts)
     found = repeated.select(count_name, *[F.col(g).alias(f"_r{g}") for g in groups])
     same = [F.col(g).eqNullSafe(F.col(f"_r{g}")) for g in groups]
     spelled = matched.join(found, same).groupBy(*groups, count_name).agg(

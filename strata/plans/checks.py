@@ -351,6 +351,11 @@ def _values_of(col: str) -> Callable[[Silver], Column]:
                       + F.max(F.col(col).isNull().cast("int")))
 
 
+def _repeated(table: str, *keys: str, ignore_nulls: bool = False) -> Callable[[Silver], DataFrame]:
+    """Repeated keys without their spellings, which a count doesn't need."""
+    return lambda s: Q.repeated_keys(s.product_records if table == "crm_prd_info" else s.table(table), keys, ignore_nulls)
+
+
 _ALL_ROWS = _rows_where(lambda s: F.lit(True))
 
 RULES: list[Rule] = [
@@ -368,7 +373,7 @@ RULES: list[Rule] = [
     Rule("1.7", "crm_cust_info", "values of cst_gndr", "review", measure=_values_of("cst_gndr")),
     Rule("1.8", "crm_cust_info", "non-standard cst_gndr", "zero",
          measure=_rows_where(lambda s: Q.not_accepted("cst_gndr", GENDER_VALUES))),
-    Rule("1.9", "crm_cust_info", "shared cst_key", "review", build=shared_customer_keys),
+    Rule("1.9", "crm_cust_info", "shared cst_key", "review", build=_repeated("crm_cust_info", "cst_key", ignore_nulls=True)),
     Rule("1.10", "crm_cust_info", "all rows", "review", measure=_ALL_ROWS),
     Rule("2.1", "crm_prd_info", "repeated prd_id", "zero", build=duplicate_product_ids),
     Rule("2.2", "crm_prd_info", "NULL prd_id", "zero",
@@ -383,7 +388,7 @@ RULES: list[Rule] = [
     Rule("2.7", "crm_prd_info", "NULL prd_start_dt", "review",
          measure=_rows_where(lambda s: F.col("prd_start_dt").isNull())),
     Rule("2.8", "crm_prd_info", "repeated (prd_key, prd_start_dt)", "zero",
-         build=duplicate_product_versions),
+         build=_repeated("crm_prd_info", "prd_key", "prd_start_dt")),
     Rule("2.9", "crm_prd_info", "break between consecutive versions", "zero",
          build=product_version_breaks),
     Rule("2.10", "crm_prd_info", "all rows", "review", measure=_ALL_ROWS),
@@ -407,10 +412,10 @@ RULES: list[Rule] = [
     Rule("3.8", "crm_sales_details", "price NULL or not positive", "zero",
          measure=_rows_where(lambda s: Q.below_minimum("sls_price", 0, inclusive=False))),
     Rule("3.9", "crm_sales_details", "repeated (order, product, customer)", "review",
-         build=duplicate_sales_lines),
+         build=_repeated("crm_sales_details", "sls_ord_num", "sls_prd_key", "sls_cust_id")),
     Rule("3.10", "crm_sales_details", "all rows", "review", measure=_ALL_ROWS),
     Rule("4.1", "erp_cust_az12", "cid matching no customer", "zero", build=orphan_demographics),
-    Rule("4.2", "erp_cust_az12", "repeated cid", "zero", build=duplicate_demographic_ids),
+    Rule("4.2", "erp_cust_az12", "repeated cid", "zero", build=_repeated("erp_cust_az12", "cid")),
     Rule("4.3", "erp_cust_az12", "bdate after the run clock", "zero",
          measure=_rows_where(lambda s: Q.outside_dates(["bdate"], hi=s.as_of.date()))),
     Rule("4.4", "erp_cust_az12", "bdate before 1924", "review",
@@ -420,7 +425,7 @@ RULES: list[Rule] = [
          measure=_rows_where(lambda s: Q.not_accepted("gen", GENDER_VALUES))),
     Rule("4.7", "erp_cust_az12", "all rows", "review", measure=_ALL_ROWS),
     Rule("5.1", "erp_loc_a101", "cid matching no customer", "zero", build=orphan_locations),
-    Rule("5.2", "erp_loc_a101", "repeated cid", "zero", build=duplicate_location_ids),
+    Rule("5.2", "erp_loc_a101", "repeated cid", "zero", build=_repeated("erp_loc_a101", "cid")),
     Rule("5.3", "erp_loc_a101", "cid containing a hyphen", "zero",
          measure=_rows_where(lambda s: F.col("cid").ilike("%-%"))),
     Rule("5.4", "erp_loc_a101", "values of cntry", "review", measure=_values_of("cntry")),
@@ -430,7 +435,7 @@ RULES: list[Rule] = [
          measure=_rows_where(lambda s: ci(F.col("cntry")).isin(list(COUNTRY_CODES)))),
     Rule("5.7", "erp_loc_a101", "all rows", "review", measure=_ALL_ROWS),
     Rule("6.1", "erp_px_cat_g1v2", "repeated id", "zero",
-         build=lambda s: Q.check_unique(s.categories, ["id"])),
+         build=_repeated("erp_px_cat_g1v2", "id")),
     Rule("6.2", "erp_px_cat_g1v2", "NULL id", "zero",
          measure=_rows_where(lambda s: F.col("id").isNull())),
     Rule("6.3", "crm_prd_info", "cat_id matching no category", "zero",
@@ -485,7 +490,7 @@ def quality_checks_gold(gold: Gold) -> DataFrame:
     """
     fact, keys = gold.fact_sales, {"customer": gold.dim_customers, "product": gold.dim_products}
     parts = [
-        _issues(f"repeated_{column}", Q.check_unique(dimension, [column], ignore_nulls=True))
+        _issues(f"repeated_{column}", Q.repeated_keys(dimension, [column], ignore_nulls=True))
         for dimension, column in ((keys["customer"], "customer_key"), (keys["product"], "product_key"),
                                   (keys["customer"], "customer_id"), (keys["product"], "product_number"))]
     parts += [_issues(f"unknown_{name}_key", Q.check_references(
