@@ -16,7 +16,7 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.models import BPE
+from tokenizers.models import BPE, Model
 
 from strata.llm.vocabulary import CACHED_WORDS, share_file, slices
 
@@ -34,6 +34,15 @@ LONG_WORD = 200
 DECODED_IDS = 1 << 14
 
 
+def read_rules(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+def merge_list(model: dict) -> list[tuple[str, str]]:
+    return [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+
+
 def sufficient_lookahead(merges: Iterable[tuple[str, str]], suffix: str = "") -> int:
     """Most symbols to the right of a merge that can decide whether it happens.
 
@@ -54,15 +63,24 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]], suffix: str = "") ->
 
 
 class StreamEncoder:
-    """Encodes one pre-token fed in pieces; ``held`` never exceeds two windows."""
+    """Encodes one pre-token fed in pieces; ``held`` never exceeds two windows.
 
-    def __init__(self, merges: list[tuple[str, str]], vocabulary: dict[str, int], suffix: str | None):
-        self.closing = BPE(vocabulary, merges, end_of_word_suffix=suffix)
-        self.running = BPE(vocabulary, merges)
-        self.lookahead = sufficient_lookahead(merges, suffix or "")
-        self.window = 4 * max(self.lookahead, max(map(len, vocabulary), default=1))
+    ``closing`` merges what ends a word.  Few words outgrow the window, so the
+    model for text within a word is loaded at the first that does.
+    """
+
+    def __init__(self, path: str, closing: Model):
+        model = read_rules(path)["model"]
+        self.path, self.closing = path, closing
+        self.lookahead = sufficient_lookahead(merge_list(model), model["end_of_word_suffix"] or "")
+        self.window = 4 * max(self.lookahead, max(map(len, model["vocab"]), default=1))
         self.held = ""
 
+    @cached_property
+    def running(self) -> BPE:
+        model = read_rules(self.path)["model"]
+        return BPE(model["vocab"], merge_list(model))
+
     def feed(self, symbols: str) -> Iterator[int]:
         """Ids of the tokens that no later symbol can change."""
         for start in range(0, len(symbols), self.window):
@@ -135,21 +153,14 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def read_rules(path: str) -> dict:
-    with open(path, encoding="utf-8") as file:
-        return json.load(file)
-
-
 class TextEncoder:
     """Ids exactly as the ``tokenizers`` library gives them for a BPE file."""
 
     def __init__(self, path: str):
         rules = read_rules(path)
-        model = rules["model"]
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.rules = Tokenizer.from_file(path)
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-        self.encoder = StreamEncoder(merges, model["vocab"], model["end_of_word_suffix"])
+        self.encoder = StreamEncoder(path, self.rules.model)
         self.symbols = {b: ord(c) for c, b in byte_symbols().items()}
         self.pattern = self.split_pattern(rules)
         self.words: dict[str, bytes] = {}

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 CACHED_WORDS = 400_000
 WORD_BPE_FILE = "word_bpe_49k.json"
 
