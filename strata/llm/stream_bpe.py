@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE, Model
 
-from strata.llm.vocabulary import CACHED_WORDS, share_file, slices
+from strata.llm.vocabulary import CACHED_WORDS, SLICE_BYTES, share_file, slices
 
 LONG_WORD = 200
 DECODED_IDS = 1 << 14
@@ -258,7 +258,7 @@ def encode_texts(docs: DataFrame, bpe_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(name)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES // 2):
             ids, starts = encoder.encode(batch.column("text"))
             bounds = pa.py_buffer((starts * 4).astype("<i4"))
             packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, bounds, pa.py_buffer(ids)])
@@ -281,7 +281,7 @@ def decode_texts(encoded: DataFrame, bpe_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = text_decoder(name)
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", SLICE_BYTES // 2):
             texts = [decoder.decode(np.frombuffer(ids.as_buffer() or b"", "<u4")) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
