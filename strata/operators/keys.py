@@ -5,8 +5,9 @@ into one task.  ``assign_surrogate_key`` instead range-partitions and sorts the
 rows on all order columns, numbers them by position, and adds one offset per
 partition.  A hot leading value is split by the later columns.
 
-A view can't store anything, so ``numbering_view_sql`` cuts the sort key into
-ordered buckets at boundary values sampled once and written into its text:
+A view can't store its rows, so ``numbering_view_sql`` cuts the sort key into
+ordered buckets at boundary values sampled once and kept in a small Parquet
+folder that the view reads:
 
     key = offset(bucket) + row_number() OVER (PARTITION BY bucket ORDER BY sort key)
 
@@ -22,7 +23,7 @@ import decimal
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,8 @@ from strata.sources.materialize import store
 
 # Sampled sort keys per bucket when choosing boundaries.
 OVERSAMPLE = 16
+# Buckets of a numbering view per shuffle partition, so that hashing them leaves few partitions idle.
+BUCKETS_PER_PARTITION = 4
 
 
 def sql_literal(value, dtype: T.DataType) -> str:
@@ -67,22 +70,24 @@ def _sort_key_sql(order: Sequence[str]) -> str:
     return f"named_struct({fields})"
 
 
-def sample_bounds(df: DataFrame, order: Sequence[str], buckets: int, seed: int = 17) -> list[str]:
-    """Up to ``buckets - 1`` ascending sort-key boundaries, as SQL literals.
+def _sampled_keys(df: DataFrame, order: Sequence[str], buckets: int, seed: int = 17) -> DataFrame:
+    """A sample ``k`` of the sort keys.
 
     One counting pass, then a Bernoulli sample sized to about twice
-    ``buckets * OVERSAMPLE`` rows, so the driver receives about that many sort
-    keys whatever the table size, and every task contributes in proportion to
-    its rows.  Smaller inputs are sampled whole.
+    ``buckets * OVERSAMPLE`` rows whatever the table size; every task contributes
+    in proportion to its rows.  Smaller inputs are sampled whole.
     """
+    keyed = df.selectExpr(f"{_sort_key_sql(order)} AS k")
+    fraction = min(1.0, 2.0 * buckets * OVERSAMPLE / max(1, keyed.count()))
+    return keyed.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def sample_bounds(df: DataFrame, order: Sequence[str], buckets: int) -> list[str]:
+    """Up to ``buckets - 1`` ascending sort-key boundaries, as SQL literals."""
     if buckets <= 1:
         return []
-    keyed = df.selectExpr(f"{_sort_key_sql(order)} AS k")
-    key_type = keyed.schema["k"].dataType
-    target = buckets * OVERSAMPLE
-    total = keyed.count()
-    fraction = min(1.0, 2.0 * target / max(1, total))
-    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = _sampled_keys(df, order, buckets)
+    key_type = sample.schema["k"].dataType
     rows = [r["k"] for r in sample.orderBy("k").collect()]
     if not rows:
         return []
@@ -109,36 +114,6 @@ def _bucket_case(key: str, bounds: Sequence[str], lo: int, hi: int) -> str:
             f"ELSE {_bucket_case(key, bounds, mid, hi)} END")
 
 
-def numbering_sql(source: str, columns: Sequence[str], order: Sequence[str], key_name: str,
-                  bounds: Sequence[str]) -> str:
-    """SQL numbering the rows of ``source`` 1..N in ``order`` (NULL first).
-
-    The key comes first, followed by ``columns``.  The offsets table has one
-    row per bucket, so broadcasting it is bounded by the bucket count.
-    """
-    cols = ", ".join(f"`{c}`" for c in columns)
-    bucket = _bucket_case("_sort_key", bounds, 0, len(bounds))
-    order_by = ", ".join(f"{expr} ASC NULLS FIRST" for expr in order)
-    return f"""
-WITH keyed AS (
-  SELECT *, {bucket} AS _bucket
-  FROM (SELECT *, {_sort_key_sql(order)} AS _sort_key FROM {source}) src
-),
-offsets AS (
-  SELECT _bucket,
-         coalesce(sum(_rows) OVER (ORDER BY _bucket
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _offset
-  FROM (SELECT _bucket, count(1) AS _rows FROM keyed GROUP BY _bucket) counts
-),
-numbered AS (
-  SELECT keyed.*, row_number() OVER (PARTITION BY _bucket ORDER BY {order_by}) AS _position
-  FROM keyed
-)
-SELECT /*+ BROADCAST(offsets) */ CAST(offsets._offset + numbered._position AS BIGINT) AS `{key_name}`, {cols}
-FROM numbered JOIN offsets ON numbered._bucket = offsets._bucket
-"""
-
-
 def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
@@ -167,8 +142,51 @@ def assign_surrogate_key(df: DataFrame, order: Sequence[str], key_name: str,
     return placed.join(F.broadcast(offsets), "_part").select(key, *df.columns)
 
 
-def numbering_view_sql(spark, source_sql: str, columns: Sequence[str], order: Sequence[str],
-                       key_name: str, buckets: int = 8) -> str:
-    """View text numbering ``source_sql``; boundaries sampled from it now."""
-    bounds = sample_bounds(spark.sql(source_sql), order, buckets)
-    return numbering_sql(f"({source_sql})", columns, order, key_name, bounds)
+def store_bounds(df: DataFrame, order: Sequence[str], buckets: int, folder: str) -> None:
+    """Write up to ``buckets - 1`` sort-key boundaries ``k`` to ``folder``.
+
+    Only the sample, whose size depends on ``buckets`` alone, is sorted in one task.
+    """
+    tile = F.ntile(buckets).over(Window.orderBy("k")).alias("tile")
+    (_sampled_keys(df, order, buckets).select("k", tile).groupBy("tile").agg(F.min("k").alias("k"))
+     .where("tile > 1").select("k").distinct().coalesce(1).write.parquet(folder))
+
+
+def numbering_view_sql(spark: SparkSession, source_sql: str, columns: Sequence[str], order: Sequence[str],
+                       key_name: str, folder: str, buckets: int | None = None) -> str:
+    """Text of a view that numbers the rows of ``source_sql`` 1..N in ``order`` (NULL first).
+
+    Boundaries are sampled from the rows as they are now and written to the new
+    ``folder``, which must last as long as the view.  Rows beyond all of them share
+    the last bucket, so publish the view again after the source has grown much.
+    The key comes first, followed by ``columns``.
+    """
+    source = spark.sql(source_sql)
+    buckets = buckets or BUCKETS_PER_PARTITION * default_buckets(source)
+    store_bounds(source, order, buckets, folder)
+    # Binary search: a row's bucket is the number of boundaries up to its key.
+    steps = ", ".join(str(1 << i) for i in reversed(range(buckets.bit_length())))
+    bucket = f"aggregate(array({steps}), 0, (at, step) -> if(get(_bounds, at + step - 1) <= _sort_key, at + step, at))"
+    cols = ", ".join(f"`{c}`" for c in columns)
+    order_by = ", ".join(f"{expr} ASC NULLS FIRST" for expr in order)
+    # The offsets have one row per bucket, which bounds their broadcast.
+    return f"""
+WITH keyed AS (
+  SELECT *, {bucket} AS _bucket
+  FROM (SELECT *, {_sort_key_sql(order)} AS _sort_key,
+               (SELECT array_sort(collect_list(k)) FROM parquet.`{folder}`) AS _bounds
+        FROM ({source_sql})) src
+),
+offsets AS (
+  SELECT _bucket,
+         coalesce(sum(_rows) OVER (ORDER BY _bucket
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _offset
+  FROM (SELECT _bucket, count(1) AS _rows FROM keyed GROUP BY _bucket) counts
+),
+numbered AS (
+  SELECT {cols}, _bucket, row_number() OVER (PARTITION BY _bucket ORDER BY {order_by}) AS _position
+  FROM keyed
+)
+SELECT /*+ BROADCAST(offsets) */ CAST(offsets._offset + numbered._position AS BIGINT) AS `{key_name}`, {cols}
+FROM numbered JOIN offsets ON numbered._bucket = offsets._bucket
+"""

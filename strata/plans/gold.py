@@ -16,6 +16,7 @@ joined with skewed partitions split.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -226,11 +227,11 @@ class Gold:
 
 
 def gold_view_sql(spark: SparkSession, silver_tables: dict[str, str], dim_views: dict[str, str],
-                  buckets: int = 8) -> dict[str, str]:
+                  new_folder: Callable[[], str], buckets: int | None = None) -> dict[str, str]:
     """View text of the three gold objects over named silver tables.
 
-    Key boundaries are sampled from the current silver data and fixed in the
-    view text; later data changes only affect bucket balance, not keys.
+    Key boundaries are sampled from the current silver data and kept in folders
+    from ``new_folder``; later data changes only affect bucket balance, not keys.
     """
     customers_src = CUSTOMERS_SQL.format(customers=silver_tables["crm_cust_info"],
                                          demographics=silver_tables["erp_cust_az12"],
@@ -239,9 +240,9 @@ def gold_view_sql(spark: SparkSession, silver_tables: dict[str, str], dim_views:
                                        categories=silver_tables["erp_px_cat_g1v2"])
     return {
         "dim_customers": numbering_view_sql(spark, customers_src, CUSTOMER_COLUMNS,
-                                            CUSTOMER_ORDER, "customer_key", buckets),
+                                            CUSTOMER_ORDER, "customer_key", new_folder(), buckets),
         "dim_products": numbering_view_sql(spark, products_src, PRODUCT_COLUMNS,
-                                           PRODUCT_ORDER, "product_key", buckets),
+                                           PRODUCT_ORDER, "product_key", new_folder(), buckets),
         "fact_sales": FACT_SQL.format(sales=silver_tables["crm_sales_details"],
                                       products=dim_views["dim_products"],
                                       customers=dim_views["dim_customers"]),

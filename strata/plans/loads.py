@@ -159,16 +159,17 @@ def silver_table_names(wh: Warehouse) -> dict[str, str]:
     return {name: wh.table("silver", name) for name in TABLES}
 
 
-def publish_gold_views(spark: SparkSession, wh: Warehouse, buckets: int = 8) -> DataFrame:
+def publish_gold_views(spark: SparkSession, wh: Warehouse, buckets: int | None = None) -> DataFrame:
     """Create or replace the three gold views over the live silver tables.
 
     Reading a view runs its query against the silver tables as they are at
-    that moment; the fact view reads the two dimension views.  Returns
+    that moment; the fact view reads the two dimension views.  Keys are numbered in
+    ``buckets``, by default some per shuffle partition of the session.  Returns
     (view_name, row_count) per view.
     """
     wh.create_layers()
     views = {name: wh.table("gold", name) for name in ("dim_customers", "dim_products", "fact_sales")}
-    texts = G.gold_view_sql(spark, silver_table_names(wh), views, buckets)
+    texts = G.gold_view_sql(spark, silver_table_names(wh), views, lambda: wh.new_folder("gold"), buckets)
     for name in ("dim_customers", "dim_products", "fact_sales"):
         wh.publish_view("gold", name, texts[name])
     parts = [spark.table(views[name]).agg(F.count(F.lit(1)).alias("row_count"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import random
+import uuid
 
 import pytest
 
-from strata.operators.keys import assign_surrogate_key, sample_bounds, sql_literal
+from strata.operators.keys import assign_surrogate_key, numbering_view_sql, sample_bounds, sql_literal
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,23 @@ def test_empty_input(spark):
     assert assign_surrogate_key(empty, ORDER, "key", 4).count() == 0
 
 
+@pytest.mark.parametrize("buckets", [1, 2, 7, 150, None])
+def test_view_matches_global_window(spark, scratch, table, buckets):
+    """Also with rows that came after the boundaries were sampled."""
+    table.where("k < 20").createOrReplaceTempView("numbered_rows")
+    folder = str(scratch / f"bounds_{uuid.uuid4().hex}")
+    view = numbering_view_sql(spark, "SELECT * FROM numbered_rows", table.columns, ORDER, "key", folder, buckets)
+    assert spark.read.parquet(folder).count() <= (buckets or 32) - 1
+    table.createOrReplaceTempView("numbered_rows")
+    assert sorted(tuple(r) for r in spark.sql(view).collect()) == expected_keys(spark, table)
+
+
+def test_view_over_no_rows(spark, scratch, table):
+    table.limit(0).createOrReplaceTempView("no_rows")
+    view = numbering_view_sql(spark, "SELECT * FROM no_rows", table.columns, ORDER, "key", str(scratch / "no_bounds"))
+    assert spark.sql(view).count() == 0
+
+
 def test_bounds_are_bounded_and_sorted(spark, table):
     bounds = sample_bounds(table, ORDER, 9)
     assert 0 < len(bounds) <= 8
