@@ -5,7 +5,9 @@ that labelled toxic texts use significantly more often than clean ones; all
 other words of a text count as one common term, so a single stray term in a
 long text weighs little.  A text's nearest examples by exact cosine come from
 an inverted index, which holds per term only the examples that have it, so
-every significant term can be kept.  Votes weighted by nearness are
+every significant term can be kept.  Examples lie in blocks of similar ones, and
+the index knows each term's largest weight per block: blocks that can't reach the
+nearest examples found so far are passed over.  Votes weighted by nearness are
 mapped to probabilities measured on the examples themselves, each left out of
 its own vote.
 """
@@ -32,6 +34,9 @@ EXAMPLES_PER_CLASS = 5_000
 LEAST_RATIO = 24.0
 PREFIX_LENGTHS = (3, 4, 5, 6)
 NEIGHBOURS = 15
+BLOCK_EXAMPLES = 64
+# More than sums of the same products in another order can differ by.
+ROUNDING = 1e-9
 CACHED_WORDS = 200_000
 PUNCTUATION = ".,;:!?\"'()[]*"
 
@@ -87,34 +92,69 @@ class ExampleIndex:
     labels: np.ndarray
     weights: np.ndarray
     prior: float
-    # Per term, from ``starts[term]`` on: places of the examples that have it, and its weights there.
+    # Examples by block, and each term's largest weight in each block.
+    members: np.ndarray = None
+    maxima: np.ndarray = None
+    # Per term and block, from ``starts[term, block]`` to ``ends[term, block]``: places of
+    # the examples that have the term, and its weights there.
     starts: np.ndarray = None
+    ends: np.ndarray = None
     places: np.ndarray = None
     values: np.ndarray = None
     raw: np.ndarray = None
     calibrated: np.ndarray = None
 
     def build(self, examples: list[tuple[np.ndarray, np.ndarray]]) -> ExampleIndex:
-        terms = np.concatenate([at for at, _ in examples])
-        order = np.argsort(terms, kind="stable")
-        self.starts = np.searchsorted(terms[order], np.arange(len(self.vectors.idf) + 2))
-        self.places = np.repeat(np.arange(len(examples)), [len(at) for at, _ in examples])[order]
-        self.values = np.concatenate([weight for _, weight in examples])[order]
+        self.fill(examples)
         raw = np.array([self.vote(*self.nearest(*example, skip=i)) for i, example in enumerate(examples)])
         self.raw, self.calibrated = isotonic(raw, self.labels.astype(float), self.weights)
         return self
 
+    def fill(self, examples: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Deal the examples to blocks by their weightiest term, and index them."""
+        leading = [int(at[weight.argmax()]) for at, weight in examples]
+        self.members = np.argsort(leading, kind="stable")
+        block = np.empty(len(examples), np.int64)
+        block[self.members] = np.arange(len(examples)) // BLOCK_EXAMPLES
+        shape = (len(self.vectors.idf) + 1, int(block.max()) + 1)
+        places = np.repeat(np.arange(len(examples)), [len(at) for at, _ in examples])
+        cell = np.concatenate([at for at, _ in examples]) * shape[1] + block[places]
+        values = np.concatenate([weight for _, weight in examples])
+        self.maxima = np.zeros(shape)
+        np.maximum.at(self.maxima.reshape(-1), cell, values)
+        order = np.argsort(cell, kind="stable")
+        limits = np.searchsorted(cell[order], np.arange(shape[0] * shape[1] + 1))
+        self.starts, self.ends = limits[:-1].reshape(shape), limits[1:].reshape(shape)
+        self.places, self.values = places[order], values[order]
+
     def nearest(self, at: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, ties included by place."""
-        having = [slice(self.starts[t], self.starts[t + 1]) for t in at]
-        cosine = np.bincount(np.concatenate([self.places[h] for h in having]),
-                             np.concatenate([self.values[h] * w for h, w in zip(having, weight)]), len(self.ids))
-        if skip >= 0:
-            cosine[skip] = -1.0
-        least = np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS] if len(cosine) > NEIGHBOURS else 0.0
-        places = np.flatnonzero((cosine >= least) & (cosine >= 0.0))
-        best = places[np.lexsort((places, -cosine[places]))[:NEIGHBOURS]]
-        return best, cosine[best]
+        """Places and cosines of the nearest examples, the first places among equals."""
+        bounds = weight @ self.maxima[at]
+        blocks = np.argsort(-bounds, kind="stable")
+        near, cosine, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
+        while done < len(blocks):
+            least = cosine[-1] - ROUNDING if len(near) == NEIGHBOURS else -np.inf
+            some = blocks[done:done + step]
+            some = some[bounds[some] >= least]
+            if not len(some):
+                break
+            found, cosines = self.cosines(at, weight, some)
+            closer = (cosines >= least) & (found != skip)
+            near, cosine = np.concatenate([near, found[closer]]), np.concatenate([cosine, cosines[closer]])
+            best = np.lexsort((near, -cosine))[:NEIGHBOURS]
+            near, cosine, done, step = near[best], cosine[best], done + step, 4 * step
+        return near, cosine
+
+    def cosines(self, at: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of all examples in ``blocks`` and their cosines."""
+        cells = np.ix_(at, blocks)
+        starts = self.starts[cells]
+        sizes = self.ends[cells] - starts
+        flat = sizes.reshape(-1)
+        postings = np.repeat(starts.reshape(-1) - np.cumsum(flat) + flat, flat) + np.arange(flat.sum())
+        sums = np.bincount(self.places[postings], self.values[postings] * np.repeat(weight, sizes.sum(1)), len(self.ids))
+        inside = np.concatenate([self.members[b * BLOCK_EXAMPLES:(b + 1) * BLOCK_EXAMPLES] for b in blocks])
+        return inside, sums[inside]
 
     def vote(self, places: np.ndarray, cosine: np.ndarray) -> float:
         """The toxic share of the votes of examples, by nearness; one vote goes to the average."""
@@ -215,7 +255,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled: DataFrame | No
     Returns ``doc_id``, ``score`` (the probability of being toxic) and
     ``evidence``: the nearest examples' ids, labels and cosines.  A null or
     empty text is scored like other texts without any of the terms; without
-    labelled examples every score is 0.
+    labelled examples every score is 0.  Repeated rows get equal scores; of
+    equally near examples those of smallest id vote.
     """
     index = fit_examples(docs if labelled is None else labelled, labels)
     shared = docs.sparkSession.sparkContext.broadcast(index)
