@@ -40,9 +40,9 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def store_keyed(df: DataFrame) -> DataFrame:
-    """Store ``df`` with a number of its own per row, ``_row``, for ids that are missing or repeated."""
-    return store(df.withColumn("_row", F.monotonically_increasing_id()))
+def store_keyed(df: DataFrame, name: str = "_row") -> DataFrame:
+    """Store ``df`` with a number of its own per row, ``name``, for ids that are missing or repeated."""
+    return store(df.withColumn(name, F.monotonically_increasing_id()))
 
 
 def release_stored(spark: SparkSession) -> int:
