@@ -17,6 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def tile_groups(rows: DataFrame, key: str, row_id: str, block_rows: int) -> DataFrame:
     """``rows`` repeated so that all rows of a ``key`` meet in pairs of blocks.
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from strata.llm.groups import free_name
 from strata.sources.materialize import store, store_keyed
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -175,7 +176,8 @@ def mixing_probabilities(docs: DataFrame, targets: Mapping[str, float | Mapping]
 
 def sample_mixture(docs: DataFrame, targets: Mapping[str, float | Mapping] = TEMPERED, seed: int = 11) -> DataFrame:
     """The sampled rows of ``docs``, whole; rows without an id are drawn by their text."""
-    rows = store_keyed(docs)
+    row = free_name(docs, "_row")
+    rows = store_keyed(docs, row)
     drawn = F.coalesce("doc_id", F.xxhash64("text").cast(docs.schema["doc_id"].dataType)).alias("id")
-    kept = mixing_probabilities(rows.withColumn("doc_id", F.struct(drawn, "_row")), targets, seed, "doc_id.id")
-    return rows.join(kept.where("kept").select("doc_id._row"), "_row", "left_semi").drop("_row")
+    kept = mixing_probabilities(rows.withColumn("doc_id", F.struct(drawn, row)), targets, seed, "doc_id.id")
+    return rows.join(kept.where("kept").select(f"doc_id.{row}"), row, "left_semi").drop(row)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.groups import merge_labels, tile_groups, whole_groups
+from strata.llm.groups import free_name, merge_labels, tile_groups, whole_groups
 from strata.sources.materialize import store, store_keyed
 
 HASH_SEED = 42
@@ -126,8 +126,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, i
 
     Of rows that share this id one stays; a row without an id stays if its group has no id.
     """
-    rows = store_keyed(docs)
-    groups = simhash_near_duplicates(rows, shingle, max_bits, "_row", text_col).join(rows.select("_row", id_col), "_row")
+    row = free_name(docs, "_row")
+    rows = store_keyed(docs, row)
+    groups = simhash_near_duplicates(rows, shingle, max_bits, row, text_col).join(rows.select(row, id_col), row)
     kept = groups.groupBy("component_id").agg(
-        F.min(F.struct(F.col(id_col).isNull().alias("missing"), id_col, "_row")).alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+        F.min(F.struct(F.col(id_col).isNull().alias("missing"), id_col, row)).alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").drop(row)
