@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
+from strata.llm import range_join
 from strata.llm.components import connected_components
 from strata.llm.groups import merge_labels
 from strata.llm.passages import repeated_passages, tree_nodes, window_bounds
@@ -98,6 +100,21 @@ def test_vector_links_match_all_pairs(spark):
     assert got.count() == len(rows) + len(odd)
 
 
+def test_vectors_in_many_small_blocks_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(range_join, "CELL_ROWS", 20)
+    monkeypatch.setattr(range_join, "BLOCK_VALUES", 64)
+    test_vector_links_match_all_pairs(spark)
+
+
+def test_vectors_are_dealt_without_copies():
+    # Pivots so close together that every vector has neighbours in all cells.
+    points = np.random.default_rng(3).normal(size=(500, 8))
+    pivots = np.eye(8) * 0.01 + 1.0
+    batch = pa.RecordBatch.from_pydict({"node": np.arange(500), "copies": np.ones(500, np.int64), "v": points.tolist()})
+    dealt = range_join._dealt(pivots / np.linalg.norm(pivots, axis=1, keepdims=True), {i: 4 for i in range(8)})
+    assert sorted(n for piece in dealt(iter([batch])) for n in piece["node"].to_pylist()) == list(range(500))
+
+
 def test_vectors_of_an_empty_table(spark):
     assert cosine_near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
