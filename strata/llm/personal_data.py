@@ -3,10 +3,11 @@
 Four kinds are found: e-mail addresses, IP addresses, payment cards and phone
 numbers.  Strict patterns with checks (number range, Luhn, digit count) give
 the base spans, which always stand.  Besides, generous patterns propose
-look-alikes, which may overlap.  Gradient-boosted trees, trained on a bounded
-sample of proposals by whether the strict rules confirm them, judge a
-proposal's format and context; per kind, the threshold with the wanted
-precision on proposals not trained on decides which are added.
+look-alikes, which may overlap.  Gradient-boosted trees, trained by whether the
+strict rules confirm a proposal, judge its format and context; per kind, the
+threshold with the wanted precision on proposals not trained on decides which
+are added.  All proposals count: half train the trees and half set the
+thresholds, as numbers of proposals per format, which are few.
 
 The trees are written out as SQL expressions over arrays of spans, so a text is
 read once, in one task, without a shuffle and without Python.  Patterns use
@@ -41,10 +42,6 @@ GENEROUS = {
     "card": r"(?<![0-9])[0-9](?:[ ./-]{0,2}[0-9]){11,}+",
     "phone": r"(?<![0-9])[+(]?+[0-9](?:[ ()./-]{0,3}[0-9]){6,}+",
 }
-# The trees are trained and calibrated on the proposals of about so many distinct
-# texts, drawn by hash, and on so many proposals at most.
-TRAINING_TEXTS = 50_000
-TRAINING_PROPOSALS = 20_000
 PRECISION = 0.75
 TREES, DEPTH = 12, 3
 _SPAN = "array<struct<s:int,e:int,k:int,m:string,l:string>>"
@@ -118,13 +115,13 @@ def find_spans(docs: DataFrame) -> DataFrame:
     return based.drop("_text", *[f"_strict_{k}" for k in KINDS])
 
 
-def _tree_sql(node) -> str:
+def _tree_sql(node, features: dict[str, str]) -> str:
     if node.getClass().getSimpleName() == "LeafNode":
         return f"{node.prediction()!r}D"
     split = node.split()
-    name = list(FEATURES)[split.featureIndex()]
-    return (f"if({FEATURES[name]} <= {split.threshold()!r}D, {_tree_sql(node.leftChild())}, "
-            f"{_tree_sql(node.rightChild())})")
+    value = list(features.values())[split.featureIndex()]
+    return (f"if({value} <= {split.threshold()!r}D, {_tree_sql(node.leftChild(), features)}, "
+            f"{_tree_sql(node.rightChild(), features)})")
 
 
 def _labelled(kind: str, x: Column) -> Column:
@@ -135,31 +132,36 @@ def _train(spans: DataFrame) -> tuple[str, dict[str, float]]:
     """The trees' score of a proposal ``x`` as SQL, and the least score accepted per kind.
 
     A kind is missing when no threshold reaches the wanted precision; all are
-    when the sample holds too little of either class to train and calibrate on.
+    when there is too little of either class to train and calibrate on.  A proposal
+    that copies of a text repeat counts once.
     """
     confirmed = F.concat(*[F.transform(f"_generous_{k}", partial(_labelled, k)) for k in KINDS])
-    sample = (spans.select(F.explode(confirmed).alias("p")).select("p.x", "p.confirmed", F.xxhash64("p.x").alias("order"))
-              .orderBy("order").limit(TRAINING_PROPOSALS))
-    table = store(sample.select(
-        F.col("confirmed").cast("double").alias("label"), (F.col("order") % 2 == 0).alias("training"),
-        *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()], "x"))
+    proposals = spans.select(F.explode(confirmed).alias("p")).select("p.x", "p.confirmed").select(
+        F.xxhash64("x").alias("proposal"), F.col("confirmed").cast("double").alias("label"),
+        *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]).distinct()
+    table = store(proposals.groupBy("label", (F.col("proposal") % 2 == 0).alias("training"), *FEATURES).agg(
+        F.count("*").cast("double").alias("number")))
     if table.select("training", "label").distinct().count() < 4:
         return "0D", {}
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table)
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(features.where("training"))
-    score = " + ".join(f"{weight!r}D * {_tree_sql(tree._java_obj.rootNode())}"
-                       for tree, weight in zip(model.trees, model.treeWeights))
-    measured = (table.where("not training").groupBy("x.k", F.round(F.expr(score), 2).alias("score"))
-                .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="number").fit(features.where("training"))
+
+    def score(values: dict[str, str]) -> str:
+        return " + ".join(f"{weight!r}D * {_tree_sql(tree._java_obj.rootNode(), values)}"
+                          for tree, weight in zip(model.trees, model.treeWeights))
+
+    measured = (table.where("not training").groupBy("kind", F.round(F.expr(score({f: f for f in FEATURES})), 2).alias("score"))
+                .agg(F.sum(F.col("label") * F.col("number")).alias("right"), F.sum("number").alias("all"))
+                .orderBy(F.desc("score")).collect())
     least = {}
     for number, kind in enumerate(KINDS):
         right, total = 0.0, 0
         for row in measured:
-            if row["k"] == number:
+            if row["kind"] == number:
                 right, total = right + row["right"], total + row["all"]
                 if right >= PRECISION * total:
                     least[kind] = row["score"] - 0.005
-    return score, least
+    return score(FEATURES), least
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -177,10 +179,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 def _with_spans(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``given``, its ``text``, ``base`` and ``spans``."""
     found = find_spans(docs.select(F.struct("*").alias("given"), "text"))
-    share = min(1.0, TRAINING_TEXTS / max(1, docs.count()))
-    # By hash, so that the trees don't depend on how the rows are dealt to files.
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    score, least = _train(find_spans(docs.select("text").where(drawn).distinct()))
+    score, least = _train(find_spans(docs.select("text")))
     taken = F.concat(*[f"_base_{k}" for k in KINDS])
     for kind in least:
         likely = F.expr(f"filter(_generous_{kind}, x -> ({score}) >= {least[kind]!r}D)")

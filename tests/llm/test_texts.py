@@ -10,9 +10,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_toxic
+from strata.llm import personal_data
 from strata.llm.fertility import fertility_rules
 from strata.llm.language_model import language_model_scores
 from strata.llm.mixing import fit_topics, mixing_probabilities, rake, sample_mixture
@@ -20,6 +22,7 @@ from strata.llm.packing import best_fit_decisions, pack_documents
 from strata.llm.personal_data import joined_spans, personal_spans, redact
 from strata.llm.toxicity import toxicity_scores
 from strata.llm.trie_counts import UnigramPieces, unigram_token_counts
+from strata.sources.materialize import store
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " \n\t", "É\x01 ünï", "日本語 текст 'S <|endoftext|>", "x" * 5000, "1-" * 3000]
@@ -80,6 +83,15 @@ def slow_spans(text):
     return ",".join(out)
 
 
+def test_personal_data_is_learned_from_all_proposals(spark, monkeypatch):
+    # Phone numbers made up for the test; half of them lack the plus sign that the strict rule wants.
+    docs = spark.range(24_000).selectExpr("id as doc_id", "concat(if(id % 2 = 0, 'call +', 'order '), 4930000000 + id) as text")
+    stored = []
+    monkeypatch.setattr(personal_data, "store", lambda df: stored.append(store(df)) or stored[-1])
+    personal_spans(docs.union(docs))
+    assert stored[0].groupBy("training").agg(F.sum("number")).agg(F.sum("sum(number)")).first()[0] == 24_000
+
+
 def test_personal_data_matches_the_plain_patterns(spark):
     # Addresses and numbers are made up for the test.
     texts = [*ODD, "a@b.c_d@e.f x@y", "1.2.3.4.5.6.7.8 999.1.1.1 0001.2.3.255", "é 4111 1111 1111 1111, +1 (555) 010-9999",
