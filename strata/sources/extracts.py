@@ -59,9 +59,15 @@ def extract_rejects(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return rows.where(F.col(CORRUPT_RECORD).isNotNull())
 
 
-def write_extract(df: DataFrame, path: str, quoted: bool = False) -> None:
-    """Write a table as an extract in the source dialect, or with quoted text (one file per task)."""
+def write_extract(df: DataFrame, path: str, quoted: bool = False, zipped_rows: int = 0) -> None:
+    """Write a table as an extract in the source dialect, or with quoted text (one file per task).
+
+    With ``zipped_rows`` the files are gzipped and hold at most so many rows: a
+    gzipped file is read by one task, so it must stay small.
+    """
     options = QUOTED_OPTIONS | {"emptyValue": '""'} if quoted else EXTRACT_OPTIONS
+    if zipped_rows:
+        options = options | {"compression": "gzip", "maxRecordsPerFile": str(zipped_rows)}
     df.write.mode("overwrite").options(**options).csv(path)
 
 
