@@ -18,12 +18,12 @@ FROM (
            CASE WHEN length(f[1]) > 50 THEN 'sls_ord_num longer than 50 characters' END,
            CASE WHEN length(f[2]) > 50 THEN 'sls_prd_key longer than 50 characters' END,
            CASE WHEN f[3] <> '' AND (NOT regexp_full_match(trim(f[3]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[3]) AS BIGINT) IS NULL) THEN 'sls_cust_id is not a bigint integer' END,
-           CASE WHEN f[4] <> '' AND (NOT regexp_full_match(trim(f[4]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[4]) AS INTEGER) IS NULL) THEN 'sls_order_dt is not a int integer' END,
-           CASE WHEN f[5] <> '' AND (NOT regexp_full_match(trim(f[5]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[5]) AS INTEGER) IS NULL) THEN 'sls_ship_dt is not a int integer' END,
-           CASE WHEN f[6] <> '' AND (NOT regexp_full_match(trim(f[6]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[6]) AS INTEGER) IS NULL) THEN 'sls_due_dt is not a int integer' END,
-           CASE WHEN f[7] <> '' AND (NOT regexp_full_match(trim(f[7]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[7]) AS INTEGER) IS NULL) THEN 'sls_sales is not a int integer' END,
-           CASE WHEN f[8] <> '' AND (NOT regexp_full_match(trim(f[8]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[8]) AS INTEGER) IS NULL) THEN 'sls_quantity is not a int integer' END,
-           CASE WHEN f[9] <> '' AND (NOT regexp_full_match(trim(f[9]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[9]) AS INTEGER) IS NULL) THEN 'sls_price is not a int integer' END
+           CASE WHEN f[4] <> '' AND (NOT regexp_full_match(trim(f[4]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[4]) AS INTEGER) IS NULL) THEN 'sls_order_dt is not an int integer' END,
+           CASE WHEN f[5] <> '' AND (NOT regexp_full_match(trim(f[5]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[5]) AS INTEGER) IS NULL) THEN 'sls_ship_dt is not an int integer' END,
+           CASE WHEN f[6] <> '' AND (NOT regexp_full_match(trim(f[6]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[6]) AS INTEGER) IS NULL) THEN 'sls_due_dt is not an int integer' END,
+           CASE WHEN f[7] <> '' AND (NOT regexp_full_match(trim(f[7]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[7]) AS INTEGER) IS NULL) THEN 'sls_sales is not an int integer' END,
+           CASE WHEN f[8] <> '' AND (NOT regexp_full_match(trim(f[8]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[8]) AS INTEGER) IS NULL) THEN 'sls_quantity is not an int integer' END,
+           CASE WHEN f[9] <> '' AND (NOT regexp_full_match(trim(f[9]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[9]) AS INTEGER) IS NULL) THEN 'sls_price is not an int integer' END
          ), '') AS reason
   FROM (SELECT file_name, line_no,
                string_split(regexp_replace(line, '\r$', ''), ',') AS f
