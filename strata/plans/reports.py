@@ -218,15 +218,18 @@ def sales_at_product_version(silver: Silver) -> DataFrame:
 def fact_fanout_audit(gold: Gold) -> DataFrame:
     """Sales lines the fact multiplies through repeated dimension matches.
 
-    Only dimension keys held by several rows can multiply, so the match
-    counts are filtered to those before joining the sales: the joined tables
-    hold just the repeated keys.
+    Only dimension keys held by several rows can multiply.  They are stored and
+    counted, and sent to the sales where they are few, so that just the multiplied
+    lines are shuffled.
     """
+    def repeated(dimension: DataFrame, key, name: str, matches: str) -> DataFrame:
+        keys, rows = materialize(dimension.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias(matches)).where(f"{matches} > 1"))
+        return F.broadcast(keys) if rows <= gold.broadcast_rows else keys
+
     sales = gold.silver.sales
-    product_matches = (gold.dim_products.groupBy(ci(F.col("product_number")).alias("_pkey"))
-                       .agg(F.count(F.lit(1)).alias("_pm")).where(F.col("_pm") > 1))
-    customer_matches = (gold.dim_customers.groupBy(F.col("customer_id").alias("_ckey"))
-                        .agg(F.count(F.lit(1)).alias("_cm")).where(F.col("_cm") > 1))
+    gold.build_dimensions()
+    product_matches = repeated(gold.dim_products, ci(F.col("product_number")), "_pkey", "_pm")
+    customer_matches = repeated(gold.dim_customers, F.col("customer_id"), "_ckey", "_cm")
     joined = (sales.join(product_matches, ci(sales["sls_prd_key"]) == product_matches["_pkey"], "left")
                    .join(customer_matches, sales["sls_cust_id"] == customer_matches["_ckey"], "left"))
     factor = F.coalesce(F.col("_pm"), F.lit(1)) * F.coalesce(F.col("_cm"), F.lit(1))

@@ -70,6 +70,20 @@ def test_customer_dedup_limits_before_the_shuffle(spark, source):
     assert "WindowGroupLimit" in plan_text(jobs.silver_customers(spark, source))
 
 
+def test_few_repeated_keys_are_sent_to_the_sales(spark, source):
+    """Also where the estimated size of the dimensions rules out a broadcast."""
+    from strata.plans.gold import Gold
+    from strata.plans.reports import fact_fanout_audit
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(fact_fanout_audit(Gold(Silver(spark, source), broadcast_rows=10_000)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert text.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in text
+
+
 def test_small_dimensions_are_broadcast_into_the_fact(spark, source):
     text = plan_text(jobs.fact_sales(spark, source))
     assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
