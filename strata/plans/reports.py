@@ -162,14 +162,24 @@ def top_products_by_revenue(gold: Gold, n: int = 10) -> DataFrame:
 
 def order_totals(silver: Silver) -> DataFrame:
     """One row per order number: lines, amount, quantity, products, date and
-    customers."""
-    return (silver.sales.groupBy("sls_ord_num")
+    customers.
+
+    Within an order, the highest rank of a product or customer is their number.  So
+    each line is shuffled once and sorted, which can spill, instead of being copied for
+    each count into a hash table.
+    """
+    def rank(value):
+        within = Window.partitionBy("sls_ord_num").orderBy(value.asc_nulls_last())
+        return F.when(value.isNotNull(), F.dense_rank().over(within))
+
+    ranked = silver.sales.withColumns({"_product": rank(ci(F.col("sls_prd_key"))), "_customer": rank(F.col("sls_cust_id"))})
+    return (ranked.groupBy("sls_ord_num")
                   .agg(F.count(F.lit(1)).alias("lines"),
                        F.sum("sls_sales").alias("total_sales"),
                        F.sum("sls_quantity").alias("total_quantity"),
-                       F.countDistinct(ci(F.col("sls_prd_key"))).alias("products"),
+                       F.coalesce(F.max("_product"), F.lit(0)).cast("long").alias("products"),
                        F.min("sls_order_dt").alias("order_date"),
-                       F.countDistinct("sls_cust_id").alias("customers"))
+                       F.coalesce(F.max("_customer"), F.lit(0)).cast("long").alias("customers"))
                   .withColumnRenamed("sls_ord_num", "order_number"))
 
 

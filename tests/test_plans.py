@@ -84,6 +84,11 @@ def test_few_repeated_keys_are_sent_to_the_sales(spark, source):
     assert text.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in text
 
 
+def test_order_totals_shuffle_each_line_once(spark, source):
+    text = plan_text(jobs.order_totals(spark, source))
+    assert text.count("Exchange") == 1 and "Expand" not in text
+
+
 def test_small_dimensions_are_broadcast_into_the_fact(spark, source):
     text = plan_text(jobs.fact_sales(spark, source))
     assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
