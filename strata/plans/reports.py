@@ -29,6 +29,16 @@ def _month(col: str):
     return F.trunc(F.col(col), "month")
 
 
+def _dealt(lines: DataFrame, *columns: str) -> DataFrame:
+    """``lines`` dealt to tasks by ``columns``, which together are nearly unique, before their values are counted.
+
+    Counting distinct values of two columns copies each line three times, and hardly any
+    copies combine, so a task holds them all.  Files are compact: the lines of one part of a
+    large file would fill gigabytes.  The shuffle's partitions are of bounded size.
+    """
+    return lines.repartition(*columns)
+
+
 def sales_trend_monthly(gold: Gold) -> DataFrame:
     """Revenue, customers, quantity and lines per calendar month."""
     fact = gold.fact_sales.where(F.col("order_date").isNotNull())
@@ -77,7 +87,7 @@ def _spelled(per_group: DataFrame, spellings: DataFrame, column: str, columns: l
 def product_performance(gold: Gold) -> DataFrame:
     """Orders, customers, revenue, quantity, price and sale span per product
     number; a number with two current versions combines both."""
-    joined = gold.fact_detail.where(F.col("product_key").isNotNull())
+    joined = _dealt(gold.fact_detail.where(F.col("product_key").isNotNull()), "order_number", "product_key", "customer_key")
     per_product = (joined.groupBy(ci(F.col("product_number")).alias("_group"))
                          .agg(F.countDistinct("order_number").alias("orders"),
                               F.countDistinct("customer_key").alias("customers"),

@@ -89,6 +89,15 @@ def test_order_totals_shuffle_each_line_once(spark, source):
     assert text.count("Exchange") == 1 and "Expand" not in text
 
 
+@pytest.mark.parametrize("name", ["product_performance"])
+def test_lines_are_dealt_out_before_distinct_values_are_counted(spark, source, name):
+    """Otherwise one task holds three copies of all lines in its part of a file."""
+    lines = [line.strip(" +-:*|") for line in plan_text(getattr(jobs, name)(spark, source)).splitlines()]
+    below = lines[next(i for i, line in enumerate(lines) if line.startswith("Expand")) + 1:]
+    first = next(line for line in below if not line.startswith(("Project", "Filter")))
+    assert first.startswith("Exchange hashpartitioning")
+
+
 def test_small_dimensions_are_broadcast_into_the_fact(spark, source):
     text = plan_text(jobs.fact_sales(spark, source))
     assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
