@@ -89,7 +89,7 @@ def test_order_totals_shuffle_each_line_once(spark, source):
     assert text.count("Exchange") == 1 and "Expand" not in text
 
 
-@pytest.mark.parametrize("name", ["product_performance"])
+@pytest.mark.parametrize("name", ["product_performance", "customer_report"])
 def test_lines_are_dealt_out_before_distinct_values_are_counted(spark, source, name):
     """Otherwise one task holds three copies of all lines in its part of a file."""
     lines = [line.strip(" +-:*|") for line in plan_text(getattr(jobs, name)(spark, source)).splitlines()]
