@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.config import AS_OF
 from strata.functions import ci, parse_int_date
 from strata.operators.keys import assign_surrogate_key
-from strata.operators.pairs import pairs_in_groups
+from strata.operators.pairs import pairs_in_blocks, value_blocks
 from strata.operators.running import running_max_before
 from strata.plans.gold import Gold
 from strata.plans.silver import Silver
@@ -314,11 +314,13 @@ def products_bought_together(silver: Silver) -> DataFrame:
     ``lift`` compares the orders that hold both with what independent buying would give.
     """
     held = (silver.sales.where("sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL")
-                  .select(ci("sls_ord_num").alias("order"), ci("sls_prd_key").alias("product")).distinct())
-    held, _ = materialize(held)
-    total = held.agg(F.count_distinct("order")).scalar()
-    alone = held.groupBy("product").count()
-    together = pairs_in_groups(held, "order", "product").groupBy(
+                  .select(ci("sls_ord_num").alias("order"), ci("sls_prd_key").alias("product"))
+                  # Repeats are dropped and products gathered where the order's lines are: one shuffle.
+                  .repartition("order").distinct())
+    orders, _ = materialize(value_blocks(held, "order", "product"))
+    total = orders.where("block = 0").count()
+    alone = orders.select(F.explode("members").alias("product")).groupBy("product").count()
+    together = pairs_in_blocks(orders, "order").groupBy(
         F.col("first").alias("product_a"), F.col("second").alias("product_b")).agg(F.count(F.lit(1)).alias("orders"))
     for side in ("a", "b"):
         orders = alone.select(F.col("product").alias(f"product_{side}"), F.col("count").alias(f"orders_{side}"))

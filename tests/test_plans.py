@@ -70,6 +70,13 @@ def test_customer_dedup_limits_before_the_shuffle(spark, source):
     assert "WindowGroupLimit" in plan_text(jobs.silver_customers(spark, source))
 
 
+def test_products_are_gathered_by_order_in_one_shuffle(spark, source):
+    from strata.operators.pairs import value_blocks
+
+    lines = Silver(spark, source).sales.selectExpr("sls_ord_num AS o", "sls_prd_key AS p").dropna()
+    assert plan_text(value_blocks(lines.repartition("o").distinct(), "o", "p")).count("Exchange") == 1
+
+
 def test_few_repeated_keys_are_sent_to_the_sales(spark, source):
     """Also where the estimated size of the dimensions rules out a broadcast."""
     from strata.plans.gold import Gold
