@@ -185,6 +185,40 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert len(set(range(len(texts))) - found) <= 4
 
 
+def test_passages_that_only_some_of_the_linked_texts_share_are_whole(spark):
+    draw = random.Random(8)
+
+    def words(n):
+        return [f"t{draw.randrange(10**6)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(40):
+        # Two of ten texts go on alike after the passage that all share.
+        shared, more = words(50), words(12)
+        texts += [shared + (more if i < 2 else []) + words(60) for i in range(10)]
+    got = repeated_passages(spark.createDataFrame([(i, " ".join(t), None) for i, t in enumerate(texts)], DOCS)).collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(400)) and len({r["passage"] for r in got}) == 40
+    for row in got:
+        group, place = divmod(row["doc_id"], 10)
+        assert row["other_id"] == 10 * group + (0 if place else 9)
+        assert row["start"] == 0 and row["end"] >= (62 if place < 2 else 50)
+
+
+def test_no_changed_passage_is_missed_and_ids_may_repeat(spark):
+    draw = random.Random(5)
+
+    def words(n):
+        return [f"t{draw.randrange(10**6)}" for _ in range(n)]
+
+    rows = []
+    for i in range(300):
+        shared = words(50)
+        changed = [*shared[:i % 50], "other", *shared[i % 50 + 1:]]
+        rows += [(i, " ".join(words(30) + passage + words(30)), None) for passage in (shared, changed)]
+    got = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r["doc_id"], r["other_id"]) for r in got) == [(i // 2, i // 2) for i in range(600)]
+
+
 def test_missing_and_repeated_ids_when_dropping_near_duplicates(spark):
     draw = random.Random(2)
     one, two, three, four = (" ".join(f"t{draw.randrange(10**6)}" for _ in range(40)) for _ in range(4))
