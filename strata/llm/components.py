@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from strata.sources.materialize import store
+from strata.sources.materialize import release, store
 
 
 def _observed(links: DataFrame) -> tuple[DataFrame, tuple]:
@@ -50,7 +50,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             links.select(F.col("b").alias("c"), F.col("a").alias("d")))
         large = _to_smallest(both, keep_centre=False)
         small = _to_smallest(large.select(F.col("a").alias("c"), F.col("b").alias("d")), keep_centre=True)
-        links, now = _observed(small)
+        old, (links, now) = links, _observed(small)
+        release(old)
         if now == state:
             break
         state = now

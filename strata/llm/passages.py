@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.groups import merge_labels, tile_groups, whole_groups
-from strata.sources.materialize import store
+from strata.sources.materialize import release, store
 
 SHINGLE_WORDS = 5
 # Words a passage may be moved by insertions and deletions around the common shingle.
@@ -274,14 +274,17 @@ def repeated_passages(docs: DataFrame, passage_words: int = 50, similarity: floa
     texts = rows.join(met, ["doc_id", "number"]).dropDuplicates(["doc_id", "number"])
     contents = store(texts.select("number", "text", "windows").mapInArrow(
         _contents(least), "key long, number long, centre int, shingles binary"))
+    release(windows)
     tiles = (tile_groups(contents, "key", "number", BLOCK_ROWS).drop("key")
              .repartition("tile").sortWithinPartitions("tile"))
     found = store(merge_overlaps(tiles.mapInArrow(
         _linked(least, similarity), "number long, start long, end long, label long"))
         .withColumn("node", F.xxhash64("number", "start")))
+    release(contents)
     classes = connected_components(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
     passages = store(found.groupBy("node", "number", "start").agg(F.max("end").alias("end")).join(classes, "node")
                      .join(names, "number").select("doc_id", "start", "end", F.col("component").alias("passage")))
+    release(found, names)
     ends = passages.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     other = F.expr("if(doc_id = first, last, first)").alias("other_id")
     passages = passages.join(ends, "passage").select("doc_id", other, "start", "end", F.lit(False).alias("copy"), "passage")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import functions as F
 
 from strata.llm import range_join
 from strata.llm.components import connected_components
@@ -14,6 +17,7 @@ from strata.llm.groups import merge_labels
 from strata.llm.passages import repeated_passages, tree_nodes, window_bounds
 from strata.llm.range_join import cosine_near_duplicates
 from strata.llm.simhash import drop_near_duplicates, simhash_near_duplicates
+from strata.sources.materialize import SHUFFLE_CLEANUP, release, store
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -233,3 +237,23 @@ def test_copies_count_words_between_any_white_space(spark):
     docs = spark.createDataFrame([(2 * i + j, t) for i, t in enumerate(texts) for j in (0, 1)], "doc_id long, text string")
     copies = repeated_passages(docs).where("copy").collect()
     assert sorted((r["doc_id"], r["start"], r["end"]) for r in copies) == [(2, 0, 50), (3, 0, 50)]
+
+
+def test_stored_rows_leave_no_shuffle_files_and_can_be_released(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        names = blocks.getAllFiles().mkString("\n").split("\n")
+        return {n.rsplit("/", 1)[-1] for n in names if "/shuffle_" in n}
+
+    before, setting = shuffles(), spark.conf.get(SHUFFLE_CLEANUP)
+    rows = store(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count())
+    for _ in range(50):
+        if shuffles() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffles() <= before and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert rows.count() == 100
+    folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
+    release(rows)
+    assert not folder.exists()
